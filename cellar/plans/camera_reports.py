@@ -21,7 +21,6 @@ from cellar.sources.tables import POSITION, read_table, write_table
 LATE_AFTER_MS = 60_000
 VERY_LATE_AFTER_MS = 3_600_000
 TOP_CAMERAS = 10
-PLATE_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -135,15 +134,21 @@ def top_cameras(spark: SparkSession, tables_dir: str, n: int = TOP_CAMERAS) -> D
 
 
 def distinct_plates_per_camera_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per camera and day: exact events and an HLL++ estimate of distinct plates.
+    """Per camera and day: events and the number of distinct plates.
 
-    The sketch is mergeable, so it is built partially in every task; its
-    relative standard deviation is 1%.
+    The count is exact: a first aggregate keeps one row per (camera, day,
+    plate) -- partially in every task, so repeated plates collapse before the
+    shuffle -- and a second counts them.  A sketch (HLL++) would be smaller,
+    but on groups of a few plates one register collision is already an
+    error of 25%, so it cannot bound the error of every row.
     """
     good = good_events(records(spark, tables_dir), ["camera", "event_time", "plate"])
-    return good.groupBy("camera", utc_date_text("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("plate", PLATE_RSD).cast("bigint").alias("plates"),
+    per_plate = good.groupBy("camera", utc_date_text("event_time").alias("day"), "plate").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_plate.groupBy("camera", "day").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.count("plate").alias("plates"),
     )
 
 

@@ -119,8 +119,11 @@ def get_first_value(spark: SparkSession, tables_dir: str, table: str = "user_pro
     keys = _requested_keys(spark, tables_dir, table)
     newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[table])
     wanted = newest.join(keys, "row_key", "left_semi")
-    first = wanted.groupBy("row_key").agg(F.min_by("value", F.struct("family", "qualifier")).alias("value"))
-    return keys.join(first, "row_key", "left").select("row_key", F.coalesce("value", F.lit("")).alias("value"))
+    first = wanted.groupBy("row_key").agg(
+        F.min_by("value", F.struct("family", "qualifier")).alias("value"), F.lit(True).alias("_found")
+    )
+    value = F.when(F.col("_found").isNull(), F.lit("")).otherwise(F.col("value"))
+    return keys.join(first, "row_key", "left").select("row_key", value.alias("value"))
 
 
 def get_versions(spark: SparkSession, tables_dir: str, table: str = "user_profile", versions: int = 3) -> DataFrame:
