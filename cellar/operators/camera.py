@@ -34,7 +34,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``lag_ms`` (broker minus event time, ms), ``row_key`` and ``reason``
     (null for good records).
     """
-    parsed = records.withColumn("_j", json_fields(F.col("value")))
+    # The parsed struct comes out of a one-row generator: later filters on its
+    # fields then stay above it, instead of being pushed below and rewritten
+    # into several copies of the JSON parse.
+    parsed = records.select("*", F.inline(F.array(F.struct(json_fields(F.col("value")).alias("_j")))))
     event_time = parse_utc_strict(F.col("_j.time"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -55,8 +58,17 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def once_per_position(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies there are identical."""
-    return df.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset).
+
+    The log promises that rows at one position are identical copies, so so
+    are any columns derived from them; a plain ``distinct`` therefore keeps
+    one row per position.  It plans as a hash aggregate on the (narrow)
+    columns, where ``dropDuplicates`` would need a sort-based ``first()``.
+    """
+    missing = [c for c in POSITION if c not in df.columns]
+    if missing:
+        raise ValueError(f"position columns missing: {missing}")
+    return df.distinct()
 
 
 def good_events(records: DataFrame, columns: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "camera_records")
+    return read_table(spark, tables_dir, "camera_records", spread=True)
 
 
 def camera_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ MULTI_GET_CELL = T.ArrayType(
 
 
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "cell_mutations")
+    return read_table(spark, tables_dir, "cell_mutations", spread=True)
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

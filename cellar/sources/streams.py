@@ -18,19 +18,24 @@ def kafka_records(
     bootstrap_servers: str,
     topics: str,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to Kafka ``topics``; key and value become text.
 
     Needs the Kafka connector on the classpath.  ``starting_offsets`` applies
     to the first start only; later starts resume from the checkpoint.
+    ``min_partitions`` splits large topic partitions over more tasks, so a
+    hot partition does not parse its whole batch in one task.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),

@@ -43,9 +43,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table of a tables folder.
+
+    ``spread`` balances an under-partitioned scan (see :func:`spread_partitions`).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over all cores when its scan has fewer splits.
+
+    A table written as a few large row groups scans in a few tasks, which
+    then do all the per-row work (JSON parsing, say) alone.  Large inputs
+    with many splits are returned unchanged, so they pay no extra shuffle.
+    Column pruning and filters still reach the scan below the repartition.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

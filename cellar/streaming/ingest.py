@@ -25,7 +25,7 @@ from cellar.session import new_run_dir
 from cellar.sources import store
 from cellar.sources.sinks import preview
 from cellar.sources.streams import replay_table
-from cellar.sources.tables import POSITION
+from cellar.sources.tables import POSITION, spread_partitions
 from cellar.streaming.runner import with_trigger
 
 BATCH_INTERVAL = "10 seconds"
@@ -49,7 +49,7 @@ def start_camera_ingest(
     quarantine = f"{store_root}/quarantine/{CAMERA_TABLE}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch).persist()
+        parsed = parse_records(spread_partitions(batch)).persist()
         try:
             name = f"b{batch_id:012d}"
             store.write_commit(spark, ingest_cells(parsed.where(F.col("reason").isNull())), store_root, name)
