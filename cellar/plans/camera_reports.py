@@ -24,6 +24,45 @@ TOP_CAMERAS = 10
 PERCENTILE_ACCURACY = 10_000
 
 
+# SQL over a view named camera_records, for the jobs that need no JSON parsing.
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS rows, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset")::BIGINT AS distinct_offsets,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS redelivered
+FROM camera_records GROUP BY topic, "partition"
+"""
+
+FORMAT_DATE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS day
+FROM camera_records
+"""
+
+FORMAT_DATETIME_SQL = """
+SELECT DISTINCT topic, "partition", "offset", strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S') AS at
+FROM camera_records
+"""
+
+PAYLOAD_SIZE_REPORT_SQL = """
+SELECT key, records, b AS total_bytes, CASE
+  WHEN b < 1024 THEN b::VARCHAR || 'B'
+  WHEN b < 1048576 THEN (b // 1024)::VARCHAR || 'KB'
+  WHEN b < 1073741824 THEN (b // 1048576)::VARCHAR || '.0MB'
+  ELSE ((b // 1048576) * 100 // 1024 // 100)::VARCHAR || '.' || ((b // 1048576) * 100 // 1024 % 100)::VARCHAR || 'GB'
+END AS size_text
+FROM (
+  SELECT key, count(*)::BIGINT AS records, sum(octet_length(encode(value)))::BIGINT AS b
+  FROM (SELECT DISTINCT topic, "partition", "offset", key, value FROM camera_records WHERE value IS NOT NULL)
+  GROUP BY key
+)
+"""
+
+PAYLOAD_FINGERPRINT_DUPLICATES_SQL = """
+SELECT upper(md5(value)) AS fingerprint, count(*)::BIGINT AS copies
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM camera_records WHERE value IS NOT NULL)
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "camera_records", spread=True)
 

@@ -42,6 +42,120 @@ MULTI_GET_CELL = T.ArrayType(
 )
 
 
+# SQL over views named table_ddl, cell_mutations and lookup_requests, stating
+# the store's state: the catalog after the DDL log, then the visible versions.
+STORE_STATE_CTE = """
+WITH named AS (
+  SELECT *, coalesce(len(families) = len(list_distinct(families)), true) AS families_ok
+  FROM table_ddl WHERE table_name IS NOT NULL AND action <> 'list'
+), steps AS (
+  SELECT *, coalesce(last_value(CASE WHEN action = 'create' AND families_ok THEN true
+                                     WHEN action = 'drop' THEN false END IGNORE NULLS)
+                     OVER (PARTITION BY table_name ORDER BY ddl_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS existed
+  FROM named
+), created AS (
+  SELECT * FROM steps WHERE action = 'create' AND families_ok AND NOT existed
+), catalog AS (
+  SELECT c.table_name, c.families, coalesce(c.max_versions, 1) AS max_versions
+  FROM created c
+  WHERE NOT EXISTS (SELECT 1 FROM steps d WHERE d.table_name = c.table_name AND d.action = 'drop'
+                    AND d.existed AND d.ddl_id > c.ddl_id)
+), accepted AS (
+  SELECT m.*, c.max_versions FROM cell_mutations m JOIN catalog c USING (table_name)
+  WHERE m.op = 'delete' OR (m.op = 'put' AND list_contains(c.families, m.family))
+), deletes AS (
+  SELECT table_name, row_key, max(version) AS deleted_at FROM accepted WHERE op = 'delete' GROUP BY ALL
+), winners AS (
+  SELECT * FROM (
+    SELECT a.*, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier, version
+                                   ORDER BY mutation_id DESC, value DESC NULLS FIRST) AS pick
+    FROM accepted a WHERE op = 'put')
+  WHERE pick = 1
+), visible AS (
+  SELECT w.* FROM winners w LEFT JOIN deletes d USING (table_name, row_key)
+  WHERE d.deleted_at IS NULL OR w.version > d.deleted_at
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC) AS rank
+  FROM visible
+)
+"""
+
+SCAN_TABLE_SQL = STORE_STATE_CTE + """
+SELECT table_name, row_key, family, qualifier, version, value FROM ranked WHERE rank <= max_versions
+"""
+
+TABLE_CELL_COUNTS_SQL = STORE_STATE_CTE + """
+SELECT c.table_name,
+       count(DISTINCT r.row_key)::BIGINT AS rows,
+       count(r.row_key) FILTER (WHERE r.rank = 1)::BIGINT AS cells,
+       count(r.row_key)::BIGINT AS versions
+FROM catalog c LEFT JOIN (SELECT * FROM ranked WHERE rank <= max_versions) r USING (table_name)
+GROUP BY c.table_name
+"""
+
+GET_VERSIONS_SQL = STORE_STATE_CTE + """
+SELECT row_key, family, qualifier, version, value FROM ranked
+WHERE table_name = 'user_profile' AND rank <= least(3, max_versions)
+  AND row_key IN (SELECT row_key FROM lookup_requests WHERE table_name = 'user_profile')
+"""
+
+SCAN_FILTER_SQL = STORE_STATE_CTE + """
+SELECT row_key, family, qualifier, version, value FROM ranked
+WHERE table_name = 'device_state' AND rank = 1 AND row_key IN (
+  SELECT row_key FROM ranked
+  WHERE table_name = 'device_state' AND rank = 1 AND family = 'state' AND qualifier = 'status' AND value = 'fault'
+  ORDER BY row_key LIMIT 99999)
+"""
+
+SCAN_LIMIT_SQL = STORE_STATE_CTE + """
+SELECT row_key, family, qualifier, version, value FROM ranked
+WHERE table_name = 'user_profile' AND rank = 1 AND row_key IN (
+  SELECT DISTINCT row_key FROM ranked WHERE table_name = 'user_profile' AND rank = 1
+  ORDER BY row_key LIMIT 99999)
+"""
+
+CAMERA_TIME_RANGE_SCAN_SQL = STORE_STATE_CTE + """
+SELECT row_key, value FROM ranked
+WHERE table_name = 'camera_events' AND rank = 1 AND family = 'info' AND qualifier = 'origin'
+  AND starts_with(row_key, 'CX00417_')
+  AND TRY_CAST(regexp_extract(row_key, '_([^_]*)$', 1) AS BIGINT) >= 1709856000000
+  AND TRY_CAST(regexp_extract(row_key, '_([^_]*)$', 1) AS BIGINT) < 1709942400000
+"""
+
+GET_FIRST_VALUE_SQL = STORE_STATE_CTE + """
+SELECT k.row_key, CASE WHEN f.row_key IS NULL THEN '' ELSE f.value END AS value
+FROM (SELECT DISTINCT row_key FROM lookup_requests WHERE table_name = 'user_profile' AND row_key IS NOT NULL) k
+LEFT JOIN (
+  SELECT row_key, value FROM (
+    SELECT row_key, value, row_number() OVER (PARTITION BY row_key ORDER BY family NULLS FIRST, qualifier NULLS FIRST) AS n
+    FROM ranked WHERE table_name = 'user_profile' AND rank = 1)
+  WHERE n = 1) f USING (row_key)
+"""
+
+DELETE_ROWS_SQL = STORE_STATE_CTE + """
+SELECT row_key, family, qualifier, version, value FROM ranked
+WHERE table_name = 'device_state' AND rank = 1 AND (version > 1711929600000 OR row_key NOT IN (
+  SELECT row_key FROM lookup_requests WHERE table_name = 'device_state' AND row_key IS NOT NULL))
+"""
+
+PUT_CELLS_SQL = STORE_STATE_CTE + """
+SELECT table_name, row_key, family, qualifier, version, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY version DESC, mutation_id DESC) AS n
+  FROM accepted WHERE op = 'put')
+WHERE n = 1
+"""
+
+PUT_BATCH_SQL = STORE_STATE_CTE + """
+SELECT mutation_id, table_name, row_key, family, qualifier, version, op, value FROM accepted
+"""
+
+EXPORT_TABLE_BY_FAMILY_SQL = STORE_STATE_CTE + """
+SELECT family AS tag, concat_ws(chr(9), table_name, row_key, qualifier, coalesce(value, '')) AS line
+FROM ranked WHERE rank = 1
+"""
+
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cell_mutations", spread=True)
 
