@@ -16,8 +16,9 @@ Because a delete hides every version at or below it, the visible versions of
 a cell are always a newest-first prefix of its versions.  So reads first cut
 each cell down to its newest ``n`` versions -- an aggregate or a
 group-limited window that runs before any shuffle -- and only then apply row
-deletes, joining at most ``n`` rows per cell.  A row or cell written very
-often therefore never lands whole in one task.
+deletes, over at most ``n`` rows per cell and a few per row.  Puts and
+deletes come from one scan of the log.  A row or cell written very often
+therefore never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -62,20 +63,27 @@ def accepted(mutations: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.where(ok).drop("families")
 
 
-def row_deletes(acc: DataFrame) -> DataFrame:
-    """Newest delete version per row: ``table_name, row_key, deleted_at``."""
-    return (
-        acc.where(F.col("op") == "delete")
-        .groupBy("table_name", "row_key")
-        .agg(F.max("version").alias("deleted_at"))
+def _keyed(acc: DataFrame) -> DataFrame:
+    # Row deletes name no cell: give them a null cell, so that grouping by
+    # (cell, op) keeps them apart from puts and collects each row's deletes.
+    is_delete = F.col("op") == "delete"
+    return acc.withColumn("family", F.when(~is_delete, F.col("family"))).withColumn(
+        "qualifier", F.when(~is_delete, F.col("qualifier"))
     )
 
 
-def _apply_row_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
-    joined = cells.join(deletes, ["table_name", "row_key"], "left")
-    return joined.where(
-        F.col("deleted_at").isNull() | (F.col("version") > F.col("deleted_at"))
-    ).drop("deleted_at")
+def _drop_deleted(versions: DataFrame) -> DataFrame:
+    """Keep the put versions above their row's newest delete.
+
+    ``versions`` holds puts and deletes already cut to a few rows per cell,
+    so the per-row window sees little data even for a row written often.
+    """
+    by_row = Window.partitionBy("table_name", "row_key")
+    deleted_at = F.max(F.when(F.col("op") == "delete", F.col("version"))).over(by_row)
+    kept = versions.withColumn("_deleted_at", deleted_at).where(
+        (F.col("op") == "put") & (F.col("_deleted_at").isNull() | (F.col("version") > F.col("_deleted_at")))
+    )
+    return kept.drop("_deleted_at")
 
 
 def _restrict(mutations: DataFrame, rows: Column | None, tables: list[str] | None) -> DataFrame:
@@ -98,17 +106,18 @@ def newest_cells(
     """The newest visible version of every cell: ``table_name, row_key, family,
     qualifier, version, value``.
 
-    ``rows`` (a predicate on the log's columns, e.g. on ``row_key``) and
-    ``tables`` narrow the read at the scan.
+    One scan of the log: puts and row deletes are reduced together to one
+    row per (cell, op) -- partially, before the shuffle -- and the deletes
+    are then applied per row.  ``rows`` (a predicate on the log's columns,
+    e.g. on ``row_key``) and ``tables`` narrow the read at the scan.
     """
-    acc = accepted(_restrict(mutations, rows, tables), catalog)
+    acc = _keyed(accepted(_restrict(mutations, rows, tables), catalog))
     newest = (
-        acc.where(F.col("op") == "put")
-        .groupBy(*CELL)
+        acc.groupBy(*CELL, "op")
         .agg(F.max(F.struct("version", "mutation_id", "value")).alias("_w"))
-        .select(*CELL, F.col("_w.version").alias("version"), F.col("_w.value").alias("value"))
+        .select(*CELL, "op", F.col("_w.version").alias("version"), F.col("_w.value").alias("value"))
     )
-    return _apply_row_deletes(newest, row_deletes(acc)).select(*CELL_OUT)
+    return _drop_deleted(newest).select(*CELL_OUT)
 
 
 def cell_versions(
@@ -122,32 +131,35 @@ def cell_versions(
     (and at most ``versions`` when given), with ``rank`` 1 for the newest and
     the winning ``mutation_id`` of each version.
 
-    The per-cell cut is a dense_rank window over versions with a literal
-    bound, which Spark plans as a group limit applied before the shuffle;
-    the per-version winner is then picked on the same partitioning, so the
-    whole cut costs one shuffle.
+    One scan of the log.  The per-cell cut is a dense_rank window over
+    versions with a literal bound, which Spark plans as a group limit applied
+    before the shuffle; the per-version winner is then picked on the same
+    partitioning, and row deletes are applied to what is left.
     """
-    acc = accepted(_restrict(mutations, rows, tables), catalog)
+    acc = _keyed(accepted(_restrict(mutations, rows, tables), catalog))
     bound = versions
     if bound is None:
         # The catalog is metadata (one row per table), so its largest
         # max_versions is a single scalar for the driver.
         bound = catalog.agg(F.max("max_versions")).first()[0] or 1
-    newest_first = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
-    ranked = acc.where(F.col("op") == "put").withColumn("rank", F.dense_rank().over(newest_first))
-    cut = ranked.where(F.col("rank") <= F.lit(int(bound))).where(F.col("rank") <= F.col("max_versions"))
+    newest_first = Window.partitionBy(*CELL, "op").orderBy(F.col("version").desc())
+    ranked = acc.withColumn("rank", F.dense_rank().over(newest_first))
+    cut = ranked.where(F.col("rank") <= F.lit(int(bound))).where(
+        (F.col("op") == "delete") | (F.col("rank") <= F.col("max_versions"))
+    )
     per_version = (
-        cut.groupBy(*CELL, "version")
+        cut.groupBy(*CELL, "op", "version")
         .agg(F.max(F.struct("mutation_id", "value")).alias("_w"), F.min("rank").alias("rank"))
         .select(
             *CELL,
+            "op",
             "version",
             F.col("_w.value").alias("value"),
             F.col("rank").cast("int").alias("rank"),
             F.col("_w.mutation_id").alias("mutation_id"),
         )
     )
-    return _apply_row_deletes(per_version, row_deletes(acc)).select(*CELL_OUT, "rank", "mutation_id")
+    return _drop_deleted(per_version).select(*CELL_OUT, "rank", "mutation_id")
 
 
 def row_delete_mutations(keys: DataFrame, table_name: str, version: int, seq: int) -> DataFrame:
