@@ -14,6 +14,8 @@ from cellar.functions.timefmt import (
     epoch_millis,
     format_duration,
     interval_millis,
+    parse_datetime_lenient,
+    parse_datetime_strict,
     parse_utc_strict,
     second_floor_millis,
     utc_date_text,
@@ -31,6 +33,8 @@ __all__ = [
     "json_fields",
     "lf_pieces",
     "md5_upper",
+    "parse_datetime_lenient",
+    "parse_datetime_strict",
     "parse_utc_strict",
     "random_row_key",
     "second_floor_millis",

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-_STRICT_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+_STRICT_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
+_LENIENT_SHAPE = "^[0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9} [0-9]{1,9}:[0-9]{1,9}:[0-9]{1,9}"
 
 MS_PER_SECOND = 1000
 MS_PER_MINUTE = 60 * MS_PER_SECOND
@@ -27,18 +27,41 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_utc_strict(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text read as UTC, or null.
+def parse_datetime_strict(text: Column | str, zone: str = "UTC") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read in time zone ``zone``, or null.
 
     Only exactly that shape with two-digit fields and a real calendar date
     and clock time is accepted: date-only text, a ``T`` separator,
     fractions, unpadded fields, 30 February, hour 24 or second 60 give null.
     """
     text = _c(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(DATETIME_PATTERN + "X"))
+    parts = F.split(text, "[- :]")
+    fields = [parts[i].cast("int") for i in range(6)]
+    parsed = F.try_make_timestamp(*fields, F.lit(zone))
     return F.when(text.rlike(_STRICT_SHAPE), parsed)
 
 
+def parse_utc_strict(text: Column | str) -> Column:
+    """:func:`parse_datetime_strict` in UTC."""
+    return parse_datetime_strict(text, "UTC")
+
+
+def parse_datetime_lenient(text: Column | str, zone: str = "UTC") -> Column:
+    """Date-time text read the forgiving way of legacy formatters, or null.
+
+    Six numbers ``y-M-d H:m:s`` are taken from the start of the text (fields
+    may be unpadded, anything after the seconds is ignored) and out-of-range
+    fields roll over: 30 February is 2 March, hour 24 is the next day.
+    """
+    text = _c(text)
+    found = F.regexp_extract(text, _LENIENT_SHAPE, 0)
+    parts = F.split(found, "[- :]")
+    year, month, day, hour, minute, second = (parts[i].cast("int") for i in range(6))
+    start_of_year = F.try_make_timestamp(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit(zone))
+    offset = F.make_interval(F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second)
+    return F.when(found != "", start_of_year + offset)
+
+
 def epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of an instant."""
     return F.unix_millis(_c(ts))
@@ -68,9 +91,9 @@ def second_floor_millis(ts: Column | str) -> Column:
     return F.floor(F.unix_millis(_c(ts)) / F.lit(MS_PER_SECOND)) * MS_PER_SECOND
 
 
-def interval_millis(pre: Column | str, end: Column | str) -> Column:
+def interval_millis(pre: Column | str, end: Column | str, zone: str = "UTC") -> Column:
     """Signed ``end - pre`` in milliseconds, from two ``yyyy-MM-dd HH:mm:ss`` texts."""
-    return epoch_millis(parse_utc_strict(end)) - epoch_millis(parse_utc_strict(pre))
+    return epoch_millis(parse_datetime_strict(end, zone)) - epoch_millis(parse_datetime_strict(pre, zone))
 
 
 def format_duration(ms: Column | str) -> Column:

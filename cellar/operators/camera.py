@@ -78,10 +78,10 @@ def good_events(records: DataFrame, columns: list[str]) -> DataFrame:
     return once_per_position(parsed.select(*keep))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Bad records once per position, with their ``reason``."""
+def rejected_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Bad records once per position, with their ``reason`` (and ``columns``)."""
     parsed = parse_records(records).where(F.col("reason").isNotNull())
-    return once_per_position(parsed.select(*POSITION, "reason"))
+    return once_per_position(parsed.select(*POSITION, *(columns or []), "reason"))
 
 
 def ingest_winner_order():

@@ -72,6 +72,21 @@ def camera_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_records(records(spark, tables_dir)).select(*POSITION, "reason")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per producer key and reason, with their position range.
+
+    Shows which producers send null, malformed or badly timed events, and
+    where in the log to look (first and last offset per partition span).
+    """
+    bad = rejected_records(records(spark, tables_dir), ["key"])
+    return bad.groupBy("key", "reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("partition").alias("partitions"),
+        F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset"),
+    )
+
+
 def ingest_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row keys (camera and second) shared by several good records, and which
     record the ingest keeps: greatest broker ms, then offset, then value."""

@@ -31,9 +31,14 @@ BATCH_INTERVAL = "10 seconds"
 PREVIEW_ROWS = 10
 
 
+def record_keys(records: DataFrame) -> DataFrame:
+    """Each record as ``(key, n = 1)``; the payload is never looked at."""
+    return records.select("key", F.lit(1).cast("bigint").alias("n"))
+
+
 def key_counts(records: DataFrame) -> DataFrame:
-    """Running count of records per key (a streaming aggregate)."""
-    return records.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
+    """Running total of ``n`` per key (a streaming aggregate; ``n`` is 1 per record)."""
+    return record_keys(records).groupBy("key").agg(F.sum("n").cast("bigint").alias("count"))
 
 
 def camera_counts(records: DataFrame) -> DataFrame:

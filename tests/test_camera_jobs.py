@@ -165,3 +165,17 @@ def test_per_record_columns(spark, case):
         assert dates[pos(r)] == times[pos(r)][:10]
         want_lag = None if ms is None else brute.ts_millis(ts) // 1000 * 1000 - ms
         assert lag[pos(r)] == (want_lag, brute.duration_text(want_lag))
+
+
+def test_quarantine_summary(spark, case):
+    d, recs = case
+    per = defaultdict(list)
+    for r in brute.once_per_position(recs):
+        reason = brute.classify(r)[0]
+        if reason:
+            per[(r["key"], reason)].append(r)
+    want = {k: (len(v), len({r["partition"] for r in v}), min(r["offset"] for r in v), max(r["offset"] for r in v))
+            for k, v in per.items()}
+    got = {(r.key, r.reason): (r.records, r.partitions, r.min_offset, r.max_offset)
+           for r in cr.quarantine_summary(spark, d).collect()}
+    assert got == want

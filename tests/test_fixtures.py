@@ -191,3 +191,11 @@ def test_ddl_results(spark):
                    8: "created", 9: "created", 10: "A,a", 11: "true"}
     cat = {r.table_name: (list(r.families), r.max_versions) for r in catalog.catalog_from_ddl(ddl).collect()}
     assert cat == {"A": (["f"], 4), "a": (["h"], 3)}
+
+
+def test_time_zone_and_lenient_parsing(spark):
+    df = one_col(spark, ["2021-06-15 10:00:00"])
+    assert col_values(df, cf.epoch_millis(cf.parse_datetime_strict("x", "Asia/Shanghai"))) == [1623722400000]
+    lenient = one_col(spark, ["2021-6-5 1:2:3", "2021-02-30 00:00:00", "2021-06-15 10:00:00.789", "junk", None])
+    assert col_values(lenient, cf.epoch_millis(cf.parse_datetime_lenient("x"))) == [
+        1622854923000, 1614643200000, 1623751200000, None, None]
