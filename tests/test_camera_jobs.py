@@ -147,10 +147,13 @@ def test_offset_gaps(spark, case):
     assert got == want
 
 
+def pos(r):
+    return (r["topic"], r["partition"], r["offset"])
+
+
 def test_per_record_columns(spark, case):
     d, recs = case
     distinct = brute.once_per_position(recs)
-    pos = lambda r: (r["topic"], r["partition"], r["offset"])
     parsed = {(r.topic, r.partition, r.offset): r.event_time for r in cr.parse_timestamp(spark, d).collect()}
     assert len(parsed) == len(distinct)
     lag = {(r.topic, r.partition, r.offset): (r.lag_ms, r.lag_text) for r in cr.format_duration_report(spark, d).collect()}
