@@ -43,6 +43,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (HDFS, S3, local)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

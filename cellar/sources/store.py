@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.cells import cell_versions
+from cellar.session import path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
 
 FIRST_GENERATION = "00000000000000000000"
@@ -34,19 +35,21 @@ def write_catalog(catalog: DataFrame, root: str) -> None:
     catalog.select("table_name", "families", "max_versions").write.mode("overwrite").parquet(f"{root}/catalog")
 
 
+def ensure_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> None:
+    """Write the catalog unless the store already has one (restarts keep it)."""
+    if not path_exists(spark, f"{root}/catalog"):
+        write_catalog(catalog, root)
+
+
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/catalog")
 
 
 def current_generation(spark: SparkSession, root: str) -> str:
     """The newest completed generation (the first one when none is recorded)."""
-    try:
-        gens = spark.read.parquet(f"{root}/generations")
-    except Exception as err:  # no compaction has run yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return FIRST_GENERATION
-        raise
-    latest = gens.agg(F.max("gen")).first()[0]
+    if not path_exists(spark, f"{root}/generations"):
+        return FIRST_GENERATION
+    latest = spark.read.parquet(f"{root}/generations").agg(F.max("gen")).first()[0]
     return latest or FIRST_GENERATION
 
 
@@ -81,12 +84,9 @@ def write_commit(spark: SparkSession, mutations: DataFrame, root: str, commit: s
 def read_mutations(spark: SparkSession, root: str) -> DataFrame:
     """The current log; empty when nothing was written yet."""
     path = log_path(spark, root)
-    try:
-        log = spark.read.schema(MUTATION_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], MUTATION_SCHEMA)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MUTATION_SCHEMA)
+    log = spark.read.schema(MUTATION_SCHEMA).parquet(path)
     return log.select(*[f.name for f in MUTATION_SCHEMA.fields])
 
 
