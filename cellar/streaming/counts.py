@@ -25,7 +25,7 @@ from cellar.session import new_run_dir
 from cellar.sources.sinks import preview
 from cellar.sources.streams import replay_table
 from cellar.sources.tables import POSITION
-from cellar.streaming.runner import batch_folder, commit_batch, latest_snapshot, with_trigger
+from cellar.streaming.runner import batch_folder, commit_batch, committed_before, latest_snapshot, with_trigger
 
 BATCH_INTERVAL = "10 seconds"
 PREVIEW_ROWS = 10
@@ -75,10 +75,30 @@ def start_key_counts(
 def start_camera_counts(
     records: DataFrame, out_dir: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
 ) -> StreamingQuery:
-    """Emit the cameras whose count changed after each batch."""
+    """Emit the cameras whose count changed after each batch.
+
+    Each batch's updates land in ``updates/``; they are also merged into a
+    consolidated snapshot of every camera's count in ``snapshots/`` (the
+    previous committed snapshot, with updated cameras replaced), so readers
+    never scan the whole update history.  Updates carry absolute counts, so
+    merging a replayed batch again gives the same snapshot.
+    """
+    spark = records.sparkSession
+    updates_dir, snapshots_dir = f"{out_dir}/updates", f"{out_dir}/snapshots"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(updates_dir, batch_id))
+        updates = spark.read.parquet(batch_folder(updates_dir, batch_id))
+        previous = committed_before(spark, snapshots_dir, batch_id)
+        merged = updates
+        if previous is not None:
+            updated = updates.select(F.col("camera").alias("_updated"))
+            kept = spark.read.parquet(batch_folder(snapshots_dir, previous)).join(
+                updated, F.col("camera").eqNullSafe(F.col("_updated")), "left_anti"
+            )
+            merged = kept.unionByName(updates)
+        merged.write.mode("overwrite").parquet(batch_folder(snapshots_dir, batch_id))
+        commit_batch(spark, snapshots_dir, batch_id)
 
     writer = (
         camera_counts(records)
@@ -90,9 +110,8 @@ def start_camera_counts(
 
 
 def current_camera_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each camera's latest emitted count, from all update batches."""
-    updates = spark.read.parquet(out_dir)
-    return updates.groupBy("camera").agg(F.max_by("count", "batch").alias("count"))
+    """Each camera's latest count, from the newest consolidated snapshot."""
+    return latest_snapshot(spark, f"{out_dir}/snapshots").select("camera", "count")
 
 
 def record_key_running_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

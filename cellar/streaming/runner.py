@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellar.session import path_exists
+
 
 def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """``interval`` like ``"10 seconds"`` runs micro-batches on that clock;
@@ -34,7 +36,17 @@ def commit_batch(spark: SparkSession, base: str, batch_id: int) -> None:
     )
 
 
+def committed_before(spark: SparkSession, base: str, batch_id: int | None = None) -> int | None:
+    """The newest committed batch id under ``base`` (below ``batch_id`` when given)."""
+    if not path_exists(spark, f"{base}/_committed"):
+        return None
+    ids = spark.read.parquet(f"{base}/_committed")
+    if batch_id is not None:
+        ids = ids.where(F.col("batch_id") < batch_id)
+    latest = ids.agg(F.max("batch_id")).first()[0]
+    return None if latest is None else int(latest)
+
+
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The newest committed snapshot under ``base``."""
-    latest = spark.read.parquet(f"{base}/_committed").agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(batch_folder(base, int(latest)))
+    return spark.read.parquet(batch_folder(base, committed_before(spark, base)))
