@@ -23,6 +23,9 @@ VERY_LATE_AFTER_MS = 3_600_000
 TOP_CAMERAS = 10
 PERCENTILE_ACCURACY = 10_000
 
+# Columns of the validated events table (besides the log position).
+EVENT_COLUMNS = ["key", "camera", "plate", "event_time", "broker_ms", "lag_ms", "row_key", "value"]
+
 
 # SQL over a view named camera_records, for the jobs that need no JSON parsing.
 PARTITION_OFFSET_GAPS_SQL = """
@@ -87,12 +90,11 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row keys (camera and second) shared by several good records, and which
-    record the ingest keeps: greatest broker ms, then offset, then value."""
-    good = good_events(records(spark, tables_dir), ["row_key", "broker_ms", "value"])
+def collisions(events: DataFrame) -> DataFrame:
+    """Row keys shared by several good events, and the one the ingest keeps:
+    greatest broker ms, then offset, then value."""
     return (
-        good.groupBy("row_key")
+        events.groupBy("row_key")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.max(F.struct("broker_ms", "offset", "value", "partition")).alias("_kept"),
@@ -107,44 +109,16 @@ def ingest_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dedup_redeliveries(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The log with redelivered copies removed, written as a table and read back."""
-    path = out_path or new_run_dir(spark, "dedup_redeliveries") + "/camera_records"
-    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    write_table(once_per_position(records(spark, tables_dir)).select(*cols), path)
-    return spark.read.parquet(path)
-
-
-def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic and partition: rows, offset range, distinct and missing offsets,
-    and redelivered rows.  Distinct offsets are counted in two partial
-    aggregates, never by collecting offsets."""
-    per_offset = records(spark, tables_dir).groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_offset.groupBy("topic", "partition")
-        .agg(
-            F.sum("_copies").cast("bigint").alias("rows"),
-            F.min("offset").alias("min_offset"),
-            F.max("offset").alias("max_offset"),
-            F.count(F.lit(1)).alias("distinct_offsets"),
-        )
-        .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets"))
-        .withColumn("redelivered", F.col("rows") - F.col("distinct_offsets"))
-    )
-
-
-def camera_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_per_camera_day(events: DataFrame) -> DataFrame:
     """Good events per camera and UTC event day."""
-    good = good_events(records(spark, tables_dir), ["camera", "event_time"])
-    return good.groupBy("camera", utc_date_text("event_time").alias("day")).agg(
+    return events.groupBy("camera", utc_date_text("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("events")
     )
 
 
-def camera_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lag_per_camera(events: DataFrame) -> DataFrame:
     """Per camera: events and lag from event time to broker time (ms)."""
-    good = good_events(records(spark, tables_dir), ["camera", "lag_ms"])
-    return good.groupBy("camera").agg(
+    return events.groupBy("camera").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("lag_ms").alias("min_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
@@ -153,10 +127,9 @@ def camera_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good events that reached the log more than an hour after their own time."""
-    good = good_events(records(spark, tables_dir), ["camera", "event_time", "lag_ms"])
-    return good.where(F.col("lag_ms") > VERY_LATE_AFTER_MS).select(
+def late_events(events: DataFrame, after_ms: int = VERY_LATE_AFTER_MS) -> DataFrame:
+    """Good events that reached the log more than ``after_ms`` after their own time."""
+    return events.where(F.col("lag_ms") > after_ms).select(
         *POSITION,
         "camera",
         "event_time",
@@ -165,29 +138,27 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def camera_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_spans(events: DataFrame) -> DataFrame:
     """Per camera: first and last event time and the span as duration text."""
-    good = good_events(records(spark, tables_dir), ["camera", "event_time"])
-    spans = good.groupBy("camera").agg(
+    spans = events.groupBy("camera").agg(
         F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
     )
     span_ms = F.unix_millis("last_event") - F.unix_millis("first_event")
     return spans.withColumn("span_ms", span_ms).withColumn("span_text", format_duration("span_ms"))
 
 
-def top_cameras(spark: SparkSession, tables_dir: str, n: int = TOP_CAMERAS) -> DataFrame:
+def busiest_cameras(events: DataFrame, n: int = TOP_CAMERAS) -> DataFrame:
     """The ``n`` busiest cameras by good events; ties by camera text ascending.
 
     The ranking is a top-k: each task keeps ``n`` candidates before the merge.
     """
-    good = good_events(records(spark, tables_dir), ["camera"])
-    counts = good.groupBy("camera").agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy("camera").agg(F.count(F.lit(1)).alias("events"))
     top = counts.orderBy(F.col("events").desc(), F.col("camera").asc()).limit(n)
     ranking = Window.orderBy(F.col("events").desc(), F.col("camera").asc())
     return top.select(F.row_number().over(ranking).cast("int").alias("rank"), "camera", "events")
 
 
-def distinct_plates_per_camera_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plates_per_camera_day(events: DataFrame) -> DataFrame:
     """Per camera and day: events and the number of distinct plates.
 
     The count is exact: a first aggregate keeps one row per (camera, day,
@@ -196,8 +167,7 @@ def distinct_plates_per_camera_day(spark: SparkSession, tables_dir: str) -> Data
     but on groups of a few plates one register collision is already an
     error of 25%, so it cannot bound the error of every row.
     """
-    good = good_events(records(spark, tables_dir), ["camera", "event_time", "plate"])
-    per_plate = good.groupBy("camera", utc_date_text("event_time").alias("day"), "plate").agg(
+    per_plate = events.groupBy("camera", utc_date_text("event_time").alias("day"), "plate").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return per_plate.groupBy("camera", "day").agg(
@@ -206,15 +176,14 @@ def distinct_plates_per_camera_day(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def lag_percentiles_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lag_percentiles(events: DataFrame) -> DataFrame:
     """Per producer key: events and approximate p50/p95/p99 lag (ms).
 
     ``percentile_approx`` keeps a mergeable quantile sketch per key with rank
     error at most ``events / 10000``.
     """
-    good = good_events(records(spark, tables_dir), ["key", "lag_ms"])
     pct = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
-    return good.groupBy("key").agg(F.count(F.lit(1)).alias("events"), pct.alias("_p")).select(
+    return events.groupBy("key").agg(F.count(F.lit(1)).alias("events"), pct.alias("_p")).select(
         "key",
         "events",
         F.col("_p")[0].cast("bigint").alias("p50_ms"),
@@ -223,6 +192,91 @@ def lag_percentiles_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def validated_events(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Parse the raw log once into a columnar table of good events, by event day.
+
+    Every report above runs on this table as well as on the raw log, so a
+    large log is parsed once instead of once per report.  Rows are range-
+    partitioned on (day, camera, offset) before the write: each task writes
+    one or two day folders of camera-sorted files (Parquet statistics then
+    skip other cameras), and the offset key splits even the busiest camera's
+    day across tasks.
+    """
+    path = out_path or new_run_dir(spark, "validated_events") + "/events"
+    good = good_events(records(spark, tables_dir), EVENT_COLUMNS).withColumn("day", utc_date_text("event_time"))
+    ordered = good.repartitionByRange("day", "camera", "offset").sortWithinPartitions("day", "camera", "offset")
+    ordered.write.partitionBy("day").parquet(path)
+    # Read with the written schema so the day folders stay text, not dates.
+    return spark.read.schema(good.schema).parquet(path)
+
+
+def ingest_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys (camera and second) shared by several good records, and which
+    record the ingest keeps."""
+    return collisions(good_events(records(spark, tables_dir), ["row_key", "broker_ms", "value"]))
+
+
+def dedup_redeliveries(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The log with redelivered copies removed, written as a table and read back."""
+    path = out_path or new_run_dir(spark, "dedup_redeliveries") + "/camera_records"
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    write_table(once_per_position(records(spark, tables_dir)).select(*cols), path)
+    return spark.read.parquet(path)
+
+
+def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition: rows, offset range, distinct and missing offsets,
+    and redelivered rows.  Distinct offsets are counted in two partial
+    aggregates, never by collecting offsets."""
+    per_offset = records(spark, tables_dir).groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        per_offset.groupBy("topic", "partition")
+        .agg(
+            F.sum("_copies").cast("bigint").alias("rows"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.count(F.lit(1)).alias("distinct_offsets"),
+        )
+        .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets"))
+        .withColumn("redelivered", F.col("rows") - F.col("distinct_offsets"))
+    )
+
+
+def camera_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good events per camera and UTC event day."""
+    return events_per_camera_day(good_events(records(spark, tables_dir), ["camera", "event_time"]))
+
+
+def camera_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera: events and lag from event time to broker time (ms)."""
+    return lag_per_camera(good_events(records(spark, tables_dir), ["camera", "lag_ms"]))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good events that reached the log more than an hour after their own time."""
+    return late_events(good_events(records(spark, tables_dir), ["camera", "event_time", "lag_ms"]))
+
+
+def camera_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera: first and last event time and the span as duration text."""
+    return activity_spans(good_events(records(spark, tables_dir), ["camera", "event_time"]))
+
+
+def top_cameras(spark: SparkSession, tables_dir: str, n: int = TOP_CAMERAS) -> DataFrame:
+    """The ``n`` busiest cameras by good events."""
+    return busiest_cameras(good_events(records(spark, tables_dir), ["camera"]), n)
+
+
+def distinct_plates_per_camera_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera and day: events and the exact number of distinct plates."""
+    return plates_per_camera_day(good_events(records(spark, tables_dir), ["camera", "event_time", "plate"]))
+
+
+def lag_percentiles_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer key: events and approximate p50/p95/p99 lag (ms)."""
+    return lag_percentiles(good_events(records(spark, tables_dir), ["key", "lag_ms"]))
+
+
 def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer key: records and total payload bytes, also as size text."""
     rows = records(spark, tables_dir).where(F.col("value").isNotNull())

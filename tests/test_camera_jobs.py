@@ -182,3 +182,23 @@ def test_quarantine_summary(spark, case):
     got = {(r.key, r.reason): (r.records, r.partitions, r.min_offset, r.max_offset)
            for r in cr.quarantine_summary(spark, d).collect()}
     assert got == want
+
+
+def test_reports_on_validated_events_match_raw(spark, case, scratch):
+    d, recs = case
+    events = cr.validated_events(spark, d, out_path=scratch + "/events")
+    good = brute.good_events(recs)
+    assert events.count() == len(good)
+    assert {(r.topic, r.partition, r.offset) for r in events.collect()} == {
+        (e["topic"], e["partition"], e["offset"]) for e in good}
+    pairs = [
+        (cr.events_per_camera_day, cr.camera_day_counts),
+        (cr.lag_per_camera, cr.camera_ingest_lag),
+        (cr.late_events, cr.late_event_report),
+        (cr.activity_spans, cr.camera_activity_span),
+        (cr.busiest_cameras, cr.top_cameras),
+        (cr.plates_per_camera_day, cr.distinct_plates_per_camera_day),
+        (cr.collisions, cr.ingest_collision_report),
+    ]
+    for core, job in pairs:
+        assert brute.collected(core(events)) == brute.collected(job(spark, d)), core.__name__
