@@ -162,6 +162,69 @@ def cell_versions(
     return _drop_deleted(per_version).select(*CELL_OUT, "rank", "mutation_id")
 
 
+def mutation_status(mutations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What became of every mutation: adds ``status``.
+
+    ``unknown_table``, ``undeclared_family`` or ``unknown_op`` for rejected
+    mutations; ``applied`` for accepted row deletes; and for accepted puts the
+    first that holds of ``deleted`` (a same-row delete at or above its
+    version), ``overwritten`` (a put of the same cell and version with a
+    greater mutation id), ``surplus`` (older than the cell's ``max_versions``
+    newest versions) and ``visible``.
+
+    Each put is compared with small summaries -- the newest delete per row,
+    the winning mutation per cell version and the oldest kept version per
+    cell (from a group-limited cut) -- joined back by key, so no cell or row
+    is ever ranked whole in one task.
+    """
+    checked = validate(mutations, catalog)
+    acc = _keyed(accepted(mutations, catalog))
+    deleted = (
+        acc.where(F.col("op") == "delete")
+        .groupBy("table_name", "row_key")
+        .agg(F.max("version").alias("_deleted_at"))
+    )
+    puts = acc.where(F.col("op") == "put")
+    winners = puts.groupBy(*CELL, "version").agg(
+        F.max(F.struct("mutation_id", "value")).alias("_winner"), F.first("max_versions").alias("max_versions")
+    )
+    bound = catalog.agg(F.max("max_versions")).first()[0] or 1
+    newest_first = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
+    kept = (
+        winners.withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") <= F.lit(int(bound)))
+        .where(F.col("_rank") <= F.col("max_versions"))
+        .groupBy(*CELL)
+        .agg(F.min("version").alias("_oldest_kept"))
+    )
+    cell = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in CELL]
+
+    def keyed(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *[c for c in df.columns if c not in cols])
+
+    judged = (
+        checked.join(keyed(deleted, ["table_name", "row_key"]),
+                     (F.col("table_name") == F.col("_k_table_name")) & (F.col("row_key") == F.col("_k_row_key")), "left")
+        .drop("_k_table_name", "_k_row_key")
+        .join(keyed(winners.drop("max_versions"), [*CELL, "version"]),
+              [*cell, F.col("version") == F.col("_k_version")], "left")
+        .drop(*[f"_k_{c}" for c in [*CELL, "version"]])
+        .join(keyed(kept, CELL), cell, "left")
+        .drop(*[f"_k_{c}" for c in CELL])
+    )
+    is_put = F.col("op") == "put"
+    winner = F.struct(F.col("mutation_id"), F.col("value"))
+    status = (
+        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+        .when(~is_put, F.lit("applied"))
+        .when(F.col("_deleted_at").isNotNull() & (F.col("version") <= F.col("_deleted_at")), F.lit("deleted"))
+        .when(winner != F.col("_winner"), F.lit("overwritten"))
+        .when(F.col("version") < F.col("_oldest_kept"), F.lit("surplus"))
+        .otherwise(F.lit("visible"))
+    )
+    return judged.withColumn("status", status).drop("reject_reason", "_deleted_at", "_winner", "_oldest_kept")
+
+
 def row_delete_mutations(keys: DataFrame, table_name: str, version: int, seq: int) -> DataFrame:
     """Delete mutations for the distinct non-null ``row_key`` values of ``keys``."""
     return (

@@ -227,6 +227,12 @@ def table_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mutation of the write log with what became of it (``status``)."""
+    out = cells.mutation_status(mutations(spark, tables_dir), catalog(spark, tables_dir))
+    return out.select("mutation_id", "table_name", "row_key", "family", "qualifier", "version", "op", "status")
+
+
 def get_first_value(spark: SparkSession, tables_dir: str, table: str = "user_profile") -> DataFrame:
     """For requested row keys: newest value of the row's first cell by
     (family, qualifier), or empty text when the row has no visible cell."""

@@ -159,3 +159,47 @@ def test_put_rows(spark, tables, scratch):
     want = sorted(((str(c["c_custkey"]), "info", col, 1, c[col]) for c in cust for col in ("c_name", "c_mktsegment")
                    if c[col] is not None), key=repr)
     assert brute.collected(sj.put_rows(spark, d, store_root=scratch + "/p")) == want
+
+
+def test_store_audit(spark, case):
+    d, _, catalog, muts, _ = case
+    deleted = {}
+    for m in muts:
+        if m["op"] == "delete" and m["table_name"] in catalog:
+            k = (m["table_name"], m["row_key"])
+            deleted[k] = max(deleted.get(k, m["version"]), m["version"])
+    accepted_puts = [m for m in muts if m["op"] == "put" and m["table_name"] in catalog
+                     and m["family"] in catalog[m["table_name"]][0]]
+    best, versions = {}, defaultdict(set)
+    for m in accepted_puts:
+        k = (m["table_name"], m["row_key"], m["family"], m["qualifier"], m["version"])
+        rank = (m["mutation_id"], m["value"] is not None, m["value"] or "")
+        best[k] = max(best.get(k, rank), rank)
+        versions[k[:4]].add(m["version"])
+    want = {}
+    for m in muts:
+        t = m["table_name"]
+        if t not in catalog:
+            want[m["mutation_id"]] = "unknown_table"
+        elif m["op"] not in ("put", "delete"):
+            want[m["mutation_id"]] = "unknown_op"
+        elif m["op"] == "delete":
+            want[m["mutation_id"]] = "applied"
+        elif m["family"] not in catalog[t][0]:
+            want[m["mutation_id"]] = "undeclared_family"
+        else:
+            k = (t, m["row_key"], m["family"], m["qualifier"], m["version"])
+            top = sorted(versions[k[:4]], reverse=True)[:catalog[t][1]]
+            if (t, m["row_key"]) in deleted and m["version"] <= deleted[(t, m["row_key"])]:
+                want[m["mutation_id"]] = "deleted"
+            elif (m["mutation_id"], m["value"] is not None, m["value"] or "") != best[k]:
+                want[m["mutation_id"]] = "overwritten"
+            elif m["version"] < min(top):
+                want[m["mutation_id"]] = "surplus"
+            else:
+                want[m["mutation_id"]] = "visible"
+    got = {r.mutation_id: r.status for r in sj.store_audit(spark, d).collect()}
+    assert got == want
+    visible = sorted(((m["table_name"], m["row_key"], m["family"], m["qualifier"], m["version"], m["value"])
+                      for m in muts if want[m["mutation_id"]] == "visible"), key=repr)
+    assert visible == _flat(brute.visible(muts, catalog))
