@@ -86,22 +86,44 @@ def _drop_deleted(versions: DataFrame) -> DataFrame:
     return kept.drop("_deleted_at")
 
 
-def _restrict(mutations: DataFrame, rows: Column | None, tables: list[str] | None) -> DataFrame:
-    # Row and table predicates commute with every step of a read (all of them
-    # work within one row), so they are applied to the log itself, where they
-    # reach the Parquet scan.
+# Largest key list that is broadcast to filter the log before it is reduced.
+KEY_BROADCAST_ROWS = 2_000_000
+
+
+def _restrict(
+    mutations: DataFrame,
+    rows: Column | None,
+    tables: list[str] | None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    # Row, table and key restrictions commute with every step of a read (all
+    # of them work within one row), so they are applied to the log itself:
+    # predicates reach the Parquet scan, and a small key list is broadcast so
+    # that only requested rows are shuffled at all.
     if tables is not None:
         mutations = mutations.where(F.col("table_name").isin(tables))
     if rows is not None:
         mutations = mutations.where(rows)
+    if keys is not None:
+        wanted = keys.distinct()
+        if wanted.count() <= KEY_BROADCAST_ROWS:
+            mutations = mutations.join(F.broadcast(wanted), wanted.columns, "left_semi")
     return mutations
 
 
+def restricted_to(cells: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Cells of the requested rows only (exact, whatever the key list's size)."""
+    if keys is None:
+        return cells
+    return cells.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def newest_cells(
     mutations: DataFrame,
     catalog: DataFrame,
     rows: Column | None = None,
     tables: list[str] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The newest visible version of every cell: ``table_name, row_key, family,
     qualifier, version, value``.
@@ -109,15 +131,17 @@ def newest_cells(
     One scan of the log: puts and row deletes are reduced together to one
     row per (cell, op) -- partially, before the shuffle -- and the deletes
     are then applied per row.  ``rows`` (a predicate on the log's columns,
-    e.g. on ``row_key``) and ``tables`` narrow the read at the scan.
+    e.g. on ``row_key``) and ``tables`` narrow the read at the scan; ``keys``
+    (a DataFrame of ``row_key`` and optionally ``table_name``) keeps only the
+    requested rows.
     """
-    acc = _keyed(accepted(_restrict(mutations, rows, tables), catalog))
+    acc = _keyed(accepted(_restrict(mutations, rows, tables, keys), catalog))
     newest = (
         acc.groupBy(*CELL, "op")
         .agg(F.max(F.struct("version", "mutation_id", "value")).alias("_w"))
         .select(*CELL, "op", F.col("_w.version").alias("version"), F.col("_w.value").alias("value"))
     )
-    return _drop_deleted(newest).select(*CELL_OUT)
+    return restricted_to(_drop_deleted(newest).select(*CELL_OUT), keys)
 
 
 def cell_versions(
@@ -126,6 +150,7 @@ def cell_versions(
     versions: int | None = None,
     rows: Column | None = None,
     tables: list[str] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Every cell's newest visible versions, up to its table's ``max_versions``
     (and at most ``versions`` when given), with ``rank`` 1 for the newest and
@@ -136,7 +161,7 @@ def cell_versions(
     before the shuffle; the per-version winner is then picked on the same
     partitioning, and row deletes are applied to what is left.
     """
-    acc = _keyed(accepted(_restrict(mutations, rows, tables), catalog))
+    acc = _keyed(accepted(_restrict(mutations, rows, tables, keys), catalog))
     bound = versions
     if bound is None:
         # The catalog is metadata (one row per table), so its largest
@@ -159,7 +184,7 @@ def cell_versions(
             F.col("_w.mutation_id").alias("mutation_id"),
         )
     )
-    return _drop_deleted(per_version).select(*CELL_OUT, "rank", "mutation_id")
+    return restricted_to(_drop_deleted(per_version).select(*CELL_OUT, "rank", "mutation_id"), keys)
 
 
 def mutation_status(mutations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -237,8 +237,7 @@ def get_first_value(spark: SparkSession, tables_dir: str, table: str = "user_pro
     """For requested row keys: newest value of the row's first cell by
     (family, qualifier), or empty text when the row has no visible cell."""
     keys = _requested_keys(spark, tables_dir, table)
-    newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[table])
-    wanted = newest.join(keys, "row_key", "left_semi")
+    wanted = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[table], keys=keys)
     first = wanted.groupBy("row_key").agg(
         F.min_by("value", F.struct("family", "qualifier")).alias("value"), F.lit(True).alias("_found")
     )
@@ -250,22 +249,22 @@ def get_versions(spark: SparkSession, tables_dir: str, table: str = "user_profil
     """For requested rows: each visible cell's newest versions (at most ``versions``)."""
     keys = _requested_keys(spark, tables_dir, table)
     found = cells.cell_versions(
-        mutations(spark, tables_dir), catalog(spark, tables_dir), versions=versions, tables=[table]
+        mutations(spark, tables_dir), catalog(spark, tables_dir), versions=versions, tables=[table], keys=keys
     )
-    return found.join(keys, "row_key", "left_semi").select(*CELL_KEY_OUT)
+    return found.select(*CELL_KEY_OUT)
 
 
 def multi_get(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One answer per lookup request: the newest cells of the requested row,
     sorted by (family, qualifier); an empty list for a miss.
 
-    Only requested rows are gathered (semi-join first), one array per row,
-    then joined back to every request, so repeated requests share one answer.
+    Only requested rows are read (a small request list filters the log before
+    any shuffle), one array per row, then joined back to every request, so
+    repeated requests share one answer.
     """
     req = read_table(spark, tables_dir, "lookup_requests")
     wanted = req.where(F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
-    newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir))
-    hits = newest.join(wanted, ["table_name", "row_key"], "left_semi")
+    hits = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), keys=wanted)
     per_row = hits.groupBy("table_name", "row_key").agg(
         F.sort_array(F.collect_list(F.struct("family", "qualifier", "version", "value"))).alias("cells")
     )
