@@ -199,3 +199,16 @@ def test_time_zone_and_lenient_parsing(spark):
     lenient = one_col(spark, ["2021-6-5 1:2:3", "2021-02-30 00:00:00", "2021-06-15 10:00:00.789", "junk", None])
     assert col_values(lenient, cf.epoch_millis(cf.parse_datetime_lenient("x"))) == [
         1622854923000, 1614643200000, 1623751200000, None, None]
+
+
+def test_sliced_literal_pairs(spark):
+    from cellar.sources.literals import sliced_pair_rows
+
+    pairs_in_order = [(k, v) for k, v, _ in INLINE]
+    two = sliced_pair_rows(spark, pairs_in_order, slices=2)
+    assert sorted((r.key, r.pair_value, r.slice) for r in two.collect()) == sorted(INLINE)
+    assert {r.key: r.total for r in pairs.seeded_max_sum(two).collect()} == {"cat": 30, "dog": 33, "tiger": 66}
+    one = sliced_pair_rows(spark, pairs_in_order)
+    assert {r.key: r.total for r in pairs.seeded_max_sum(one).collect()} == {"cat": 16, "dog": 33, "tiger": 66}
+    five = sliced_pair_rows(spark, [("k", i) for i in range(7)], slices=3)
+    assert [r.slice for r in five.orderBy("pair_value").collect()] == [0, 0, 1, 1, 2, 2, 2]
