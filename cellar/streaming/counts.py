@@ -25,7 +25,7 @@ from cellar.session import new_run_dir
 from cellar.sources.sinks import preview
 from cellar.sources.streams import replay_table
 from cellar.sources.tables import POSITION
-from cellar.streaming.runner import batch_folder, commit_batch, committed_before, latest_snapshot, with_trigger
+from cellar.streaming.runner import batch_folder, commit_batch, latest_snapshot, previous_snapshot, with_trigger
 
 BATCH_INTERVAL = "10 seconds"
 PREVIEW_ROWS = 10
@@ -89,7 +89,7 @@ def start_camera_counts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(updates_dir, batch_id))
         updates = spark.read.parquet(batch_folder(updates_dir, batch_id))
-        previous = committed_before(spark, snapshots_dir, batch_id)
+        previous = previous_snapshot(spark, snapshots_dir, batch_id)
         merged = updates
         if previous is not None:
             updated = updates.select(F.col("camera").alias("_updated"))

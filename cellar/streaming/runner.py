@@ -47,6 +47,14 @@ def committed_before(spark: SparkSession, base: str, batch_id: int | None = None
     return None if latest is None else int(latest)
 
 
+def previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> int | None:
+    """The committed snapshot a batch builds on: normally the batch just before
+    it (found by its success marker, without reading the commit table)."""
+    if batch_id > 0 and path_exists(spark, f"{batch_folder(base, batch_id - 1)}/_SUCCESS"):
+        return batch_id - 1
+    return committed_before(spark, base, batch_id)
+
+
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The newest committed snapshot under ``base``."""
     return spark.read.parquet(batch_folder(base, committed_before(spark, base)))
