@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.events import camera_text, is_json_object, json_fields
+from cellar.functions.events import camera_text, event_row_key, is_json_object, json_fields
 from cellar.functions.timefmt import epoch_millis, parse_utc_strict
 from cellar.sources.tables import POSITION
 
@@ -51,7 +51,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("event_ms", epoch_millis(F.col("event_time")))
         .withColumn("broker_ms", epoch_millis(F.col("timestamp")))
         .withColumn("lag_ms", F.col("broker_ms") - F.col("event_ms"))
-        .withColumn("row_key", F.concat(F.col("camera"), F.lit("_"), F.col("event_ms").cast("string")))
+        .withColumn("row_key", event_row_key(F.col("camera"), F.col("event_time")))
         .withColumn("reason", reason)
         .drop("_j")
     )
