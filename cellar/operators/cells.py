@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 CELL_OUT = ["table_name", "row_key", "family", "qualifier", "version", "value"]
@@ -250,6 +251,65 @@ def mutation_status(mutations: DataFrame, catalog: DataFrame) -> DataFrame:
     return judged.withColumn("status", status).drop("reject_reason", "_deleted_at", "_winner", "_oldest_kept")
 
 
+def first_values(mutations: DataFrame, catalog: DataFrame, table: str, keys: DataFrame) -> DataFrame:
+    """For each requested ``row_key``: the newest value of the row's first cell
+    in (family, qualifier) order, or the empty text when the row has no
+    visible cell.  A null value stays null."""
+    wanted = keys.select("row_key").distinct()
+    newest = newest_cells(mutations, catalog, tables=[table], keys=wanted)
+    first = newest.groupBy("row_key").agg(
+        F.min_by("value", F.struct("family", "qualifier")).alias("value"), F.lit(True).alias("_found")
+    )
+    value = F.when(F.col("_found").isNull(), F.lit("")).otherwise(F.col("value"))
+    return wanted.join(first, "row_key", "left").select("row_key", value.alias("value"))
+
+
+LOOKUP_CELLS = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("family", T.StringType()),
+            T.StructField("qualifier", T.StringType()),
+            T.StructField("version", T.LongType()),
+            T.StructField("value", T.StringType()),
+        ]
+    )
+)
+
+
+def lookup(mutations: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer point reads: every row of ``requests`` (with ``table_name`` and
+    ``row_key``) gets ``cells``, the newest visible version of every cell of
+    that row sorted by (family, qualifier); a miss gets an empty list.
+
+    Only requested rows are read; one array is built per distinct row and
+    joined back to every request, so repeated requests share one answer.
+    """
+    wanted = requests.where(F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
+    hits = newest_cells(mutations, catalog, keys=wanted)
+    per_row = hits.groupBy("table_name", "row_key").agg(
+        F.sort_array(F.collect_list(F.struct("family", "qualifier", "version", "value"))).alias("cells")
+    )
+    answered = requests.join(per_row, ["table_name", "row_key"], "left")
+    return answered.withColumn("cells", F.coalesce("cells", F.array().cast(LOOKUP_CELLS)))
+
+
+def rows_matching(
+    mutations: DataFrame, catalog: DataFrame, table: str, predicate: Column, cap: int | None = None
+) -> DataFrame:
+    """Whole rows (all newest cells) of ``table`` holding a newest cell that
+    satisfies ``predicate`` (any condition on the cell columns).
+
+    The predicate is tested after visibility, so an overwritten or deleted
+    value never matches; with ``cap``, only the first ``cap`` matching rows
+    in key order are returned (the cap counts rows, not cells).
+    """
+    newest = newest_cells(mutations, catalog, tables=[table])
+    keys = newest.where(predicate).select("row_key").distinct()
+    if cap is not None:
+        keys = keys.orderBy("row_key").limit(cap)
+    return newest.join(keys, "row_key", "left_semi")
+
+
 def row_delete_mutations(keys: DataFrame, table_name: str, version: int, seq: int) -> DataFrame:
     """Delete mutations for the distinct non-null ``row_key`` values of ``keys``."""
     return (

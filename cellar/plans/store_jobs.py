@@ -13,7 +13,6 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellar.operators import cells
 from cellar.operators.catalog import catalog_from_ddl, ddl_results
@@ -30,18 +29,6 @@ RANGE_END_MS = 1_709_942_400_000  # 2024-03-09T00:00:00Z
 
 CELL_KEY_OUT = ["row_key", "family", "qualifier", "version", "value"]
 
-MULTI_GET_CELL = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("family", T.StringType()),
-            T.StructField("qualifier", T.StringType()),
-            T.StructField("version", T.LongType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
-)
-
-
 # SQL over views named table_ddl, cell_mutations and lookup_requests, stating
 # the store's state: the catalog after the DDL log, then the visible versions.
 STORE_STATE_CTE = """
@@ -237,12 +224,7 @@ def get_first_value(spark: SparkSession, tables_dir: str, table: str = "user_pro
     """For requested row keys: newest value of the row's first cell by
     (family, qualifier), or empty text when the row has no visible cell."""
     keys = _requested_keys(spark, tables_dir, table)
-    wanted = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[table], keys=keys)
-    first = wanted.groupBy("row_key").agg(
-        F.min_by("value", F.struct("family", "qualifier")).alias("value"), F.lit(True).alias("_found")
-    )
-    value = F.when(F.col("_found").isNull(), F.lit("")).otherwise(F.col("value"))
-    return keys.join(first, "row_key", "left").select("row_key", value.alias("value"))
+    return cells.first_values(mutations(spark, tables_dir), catalog(spark, tables_dir), table, keys)
 
 
 def get_versions(spark: SparkSession, tables_dir: str, table: str = "user_profile", versions: int = 3) -> DataFrame:
@@ -256,31 +238,18 @@ def get_versions(spark: SparkSession, tables_dir: str, table: str = "user_profil
 
 def multi_get(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One answer per lookup request: the newest cells of the requested row,
-    sorted by (family, qualifier); an empty list for a miss.
-
-    Only requested rows are read (a small request list filters the log before
-    any shuffle), one array per row, then joined back to every request, so
-    repeated requests share one answer.
-    """
+    sorted by (family, qualifier); an empty list for a miss."""
     req = read_table(spark, tables_dir, "lookup_requests")
-    wanted = req.where(F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
-    hits = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), keys=wanted)
-    per_row = hits.groupBy("table_name", "row_key").agg(
-        F.sort_array(F.collect_list(F.struct("family", "qualifier", "version", "value"))).alias("cells")
-    )
-    empty = F.array().cast(MULTI_GET_CELL)
-    return req.join(per_row, ["table_name", "row_key"], "left").select(
-        "request_id", "batch_id", "position", F.coalesce("cells", empty).alias("cells")
-    )
+    answers = cells.lookup(mutations(spark, tables_dir), catalog(spark, tables_dir), req)
+    return answers.select("request_id", "batch_id", "position", "cells")
 
 
 def scan_filter(spark: SparkSession, tables_dir: str, table: str = "device_state", cap: int = SCAN_CAP) -> DataFrame:
     """Whole rows (newest cells) whose newest ``state:status`` is exactly
     ``fault``; the first ``cap`` matching rows in key order."""
-    newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[table])
     match = (F.col("family") == "state") & (F.col("qualifier") == "status") & (F.col("value") == "fault")
-    keys = newest.where(match).select("row_key").distinct().orderBy("row_key").limit(cap)
-    return newest.join(keys, "row_key", "left_semi").select(*CELL_KEY_OUT)
+    rows = cells.rows_matching(mutations(spark, tables_dir), catalog(spark, tables_dir), table, match, cap)
+    return rows.select(*CELL_KEY_OUT)
 
 
 def scan_limit(spark: SparkSession, tables_dir: str, table: str = "user_profile", cap: int = SCAN_CAP) -> DataFrame:
