@@ -5,6 +5,7 @@ Layout under the store root::
     catalog/                 table_name, families, max_versions
     gen=<id>/log/commit=<c>/ the write log of one generation (mutation schema),
                              one folder per committed write
+    gen=<id>/absorbed/       the previous generation's commits a compaction took in
     generations/             one row per completed generation: gen, created_at
 
 Writers append to the current generation's log.  Compaction writes the
@@ -20,8 +21,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.cells import cell_versions
-from cellar.session import path_exists
+from cellar.operators.cells import accepted, cell_versions
+from cellar.session import list_folders, path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
 
 FIRST_GENERATION = "00000000000000000000"
@@ -45,11 +46,16 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/catalog")
 
 
+def _generations(spark: SparkSession, root: str) -> DataFrame | None:
+    if not path_exists(spark, f"{root}/generations"):
+        return None
+    return spark.read.parquet(f"{root}/generations")
+
+
 def current_generation(spark: SparkSession, root: str) -> str:
     """The newest completed generation (the first one when none is recorded)."""
-    if not path_exists(spark, f"{root}/generations"):
-        return FIRST_GENERATION
-    latest = spark.read.parquet(f"{root}/generations").agg(F.max("gen")).first()[0]
+    gens = _generations(spark, root)
+    latest = None if gens is None else gens.agg(F.max("gen")).first()[0]
     return latest or FIRST_GENERATION
 
 
@@ -81,12 +87,44 @@ def write_commit(spark: SparkSession, mutations: DataFrame, root: str, commit: s
     _as_log(mutations).write.mode("overwrite").parquet(f"{log_path(spark, root)}/commit={commit}")
 
 
+def _complete_commits(spark: SparkSession, log_dir: str) -> list[str]:
+    # A commit folder counts once its write job has committed (success marker).
+    return [
+        name
+        for name in list_folders(spark, log_dir)
+        if name.startswith("commit=") and path_exists(spark, f"{log_dir}/{name}/_SUCCESS")
+    ]
+
+
+def _commit_folders(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """The commit folders a read must cover, and the current generation's own.
+
+    Besides the current generation, a read covers the commits that writers
+    put into the previous generation while the compaction that replaced it
+    was running (those it did not absorb).
+    """
+    gen = current_generation(spark, root)
+    own_dir = f"{root}/gen={gen}/log"
+    own = [f"{own_dir}/{c}" for c in _complete_commits(spark, own_dir)]
+    stragglers: list[str] = []
+    manifest = f"{root}/gen={gen}/absorbed"
+    if path_exists(spark, manifest):
+        absorbed = spark.read.parquet(manifest).collect()
+        if absorbed:
+            previous = absorbed[0]["from_gen"]
+            taken = {r["commit"] for r in absorbed}
+            prev_dir = f"{root}/gen={previous}/log"
+            stragglers = [f"{prev_dir}/{c}" for c in _complete_commits(spark, prev_dir) if c not in taken]
+    return own + stragglers, own
+
+
 def read_mutations(spark: SparkSession, root: str) -> DataFrame:
-    """The current log; empty when nothing was written yet."""
-    path = log_path(spark, root)
-    if not path_exists(spark, path):
+    """The store's log: every committed write of the current generation (and
+    any write that reached the previous one during the last compaction)."""
+    paths, _ = _commit_folders(spark, root)
+    if not paths:
         return spark.createDataFrame([], MUTATION_SCHEMA)
-    log = spark.read.schema(MUTATION_SCHEMA).parquet(path)
+    log = spark.read.schema(MUTATION_SCHEMA).parquet(*paths)
     return log.select(*[f.name for f in MUTATION_SCHEMA.fields])
 
 
@@ -94,12 +132,23 @@ def compact(spark: SparkSession, root: str) -> str:
     """Rewrite the current log as its visible state; returns the new generation.
 
     Deleted, hidden and surplus versions are dropped; each kept version
-    stays a put with its version, value and winning mutation id.  The new
-    generation becomes current only after it is completely written.
+    stays a put with its version, value and winning mutation id, and each
+    row keeps only its newest delete marker (so late, older puts stay
+    hidden and reads equal reads of the full log, now and later).  The new
+    generation records which commits it absorbed and becomes current only
+    after it is completely written.  Writes that still land in the old
+    generation meanwhile stay readable (see :func:`read_mutations`) and are
+    absorbed by the next compaction.
     """
+    old_gen = current_generation(spark, root)
+    paths, own = _commit_folders(spark, root)
     catalog = read_catalog(spark, root)
-    log = read_mutations(spark, root)
-    kept = cell_versions(log, catalog).select(
+    log = (
+        spark.read.schema(MUTATION_SCHEMA).parquet(*paths)
+        if paths
+        else spark.createDataFrame([], MUTATION_SCHEMA)
+    )
+    cells_kept = cell_versions(log, catalog).select(
         "mutation_id",
         "table_name",
         "row_key",
@@ -109,8 +158,31 @@ def compact(spark: SparkSession, root: str) -> str:
         F.lit("put").alias("op"),
         "value",
     )
+    # Each row's newest delete stays: a put that arrives late with an older
+    # version must remain hidden, exactly as it would be in the full log.
+    markers = (
+        accepted(log, catalog)
+        .where(F.col("op") == "delete")
+        .groupBy("table_name", "row_key")
+        .agg(F.max(F.struct("version", "mutation_id")).alias("_d"))
+        .select(
+            F.col("_d.mutation_id").alias("mutation_id"),
+            "table_name",
+            "row_key",
+            F.lit(None).cast("string").alias("family"),
+            F.lit(None).cast("string").alias("qualifier"),
+            F.col("_d.version").alias("version"),
+            F.lit("delete").alias("op"),
+            F.lit(None).cast("string").alias("value"),
+        )
+    )
+    kept = cells_kept.unionByName(markers)
     gen = _now_generation()
     kept.write.mode("errorifexists").parquet(f"{root}/gen={gen}/log/commit=compacted")
+    absorbed = [(old_gen, p.rsplit("/", 1)[1]) for p in own]
+    spark.createDataFrame(absorbed, "from_gen string, commit string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/gen={gen}/absorbed")
     spark.createDataFrame([(gen,)], "gen string").withColumn(
         "created_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{root}/generations")

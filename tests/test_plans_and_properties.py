@@ -87,3 +87,21 @@ def test_appending_a_batch_twice_changes_nothing(spark, tables, scratch):
     store.compact(spark, root)
     compacted = brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root)))
     assert compacted == once
+
+
+def test_compaction_keeps_writes_that_race_it(spark, tables, scratch):
+    d = tables("odd")
+    root = scratch + "/store"
+    log = sj.mutations(spark, d)
+    first, second = log.where("mutation_id % 2 = 0"), log.where("mutation_id % 2 = 1")
+    store.write_catalog(sj.catalog(spark, d), root)
+    store.append_mutations(spark, first, root)
+    old_log = store.log_path(spark, root)
+    store.compact(spark, root)
+    # A writer that resolved the old generation before the switch lands there.
+    second.write.parquet(f"{old_log}/commit=late")
+    want = brute.collected(cells.cell_versions(log, sj.catalog(spark, d)))
+    assert brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root))) == want
+    store.compact(spark, root)
+    store.append_mutations(spark, second.limit(0), root)
+    assert brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root))) == want
