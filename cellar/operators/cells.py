@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellar.operators.ordering import number_in_order
+
 CELL = ["table_name", "row_key", "family", "qualifier"]
 CELL_OUT = ["table_name", "row_key", "family", "qualifier", "version", "value"]
 
@@ -306,7 +308,7 @@ def rows_matching(
     newest = newest_cells(mutations, catalog, tables=[table])
     keys = newest.where(predicate).select("row_key").distinct()
     if cap is not None:
-        keys = keys.orderBy("row_key").limit(cap)
+        keys = first_keys(keys, cap)
     return newest.join(keys, "row_key", "left_semi")
 
 
@@ -329,12 +331,25 @@ def row_delete_mutations(keys: DataFrame, table_name: str, version: int, seq: in
     )
 
 
+def first_keys(keys: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` distinct ``row_key`` values in ascending UTF-8 order.
+
+    When there are no more keys than ``limit`` all of them qualify and no
+    ordering is needed.  Otherwise the keys are numbered in order with a
+    range-partitioned sort (per-partition counts give each partition its
+    first number), so the cut never gathers per-partition top lists into a
+    single task the way a large ``orderBy().limit()`` does.
+    """
+    distinct = keys.select("row_key").distinct()
+    if distinct.count() <= limit:
+        return distinct
+    numbered, _ = number_in_order(distinct, "row_key", "_i")
+    return numbered.where(F.col("_i") < limit).select("row_key")
+
+
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:
     """Cells of the first ``limit`` row keys in ascending UTF-8 order.
 
-    The cap counts rows, not cells.  Picking the keys is a top-k (each task
-    keeps at most ``limit`` keys before the merge); the cells are then taken
-    with a semi-join.
+    The cap counts rows, not cells.
     """
-    keys = cells.select("row_key").distinct().orderBy("row_key").limit(limit)
-    return cells.join(keys, "row_key", "left_semi")
+    return cells.join(first_keys(cells, limit), "row_key", "left_semi")

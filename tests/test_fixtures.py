@@ -212,3 +212,11 @@ def test_sliced_literal_pairs(spark):
     assert {r.key: r.total for r in pairs.seeded_max_sum(one).collect()} == {"cat": 16, "dog": 33, "tiger": 66}
     five = sliced_pair_rows(spark, [("k", i) for i in range(7)], slices=3)
     assert [r.slice for r in five.orderBy("pair_value").collect()] == [0, 0, 1, 1, 2, 2, 2]
+
+
+def test_first_keys_over_the_cap_uses_global_order(spark):
+    # Made-up keys: more keys than the cap, spread over several partitions.
+    keys = spark.createDataFrame([(f"u{i}",) for i in range(50)] + [("u7",)], "row_key string").repartition(5)
+    got = [r.row_key for r in cells.first_keys(keys, 12).collect()]
+    assert sorted(got) == sorted(sorted({f"u{i}" for i in range(50)})[:12])
+    assert sorted(r.row_key for r in cells.first_keys(keys, 100).collect()) == sorted({f"u{i}" for i in range(50)})
