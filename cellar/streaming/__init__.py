@@ -6,7 +6,14 @@ from cellar.streaming.counts import (
     start_camera_counts,
     start_key_counts,
 )
-from cellar.streaming.echo import preview_sink, socket_line_echo, start_line_echo, start_preview, start_socket_echo
+from cellar.streaming.echo import (
+    preview_sink,
+    socket_line_echo,
+    start_console_preview,
+    start_line_echo,
+    start_preview,
+    start_socket_echo,
+)
 from cellar.streaming.ingest import camera_event_ingest, start_camera_ingest
 
 __all__ = [
@@ -17,6 +24,7 @@ __all__ = [
     "socket_line_echo",
     "start_camera_counts",
     "start_camera_ingest",
+    "start_console_preview",
     "start_key_counts",
     "start_line_echo",
     "start_preview",

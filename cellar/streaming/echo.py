@@ -80,6 +80,20 @@ def start_preview(records: DataFrame, out_dir: str, checkpoint: str, interval: s
     return with_trigger(writer, interval).start()
 
 
+def start_console_preview(
+    stream: DataFrame, checkpoint: str, interval: str | None, rows: int = PREVIEW_ROWS, mode: str = "append"
+) -> StreamingQuery:
+    """Spark's own console sink: prints the first ``rows`` rows of every batch."""
+    writer = (
+        stream.writeStream.format("console")
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, interval).start()
+
+
 def preview_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Preview each micro-batch of ``camera_records``; returns the rows shown."""
     root = run_dir or new_run_dir(spark, "preview_sink")

@@ -109,3 +109,11 @@ def test_entry_shaped_ingest_matches_brute(spark, tables, scratch):
     got = {r.row_key: r.value for r in ingest.camera_event_ingest(spark, d, run_dir=scratch + "/i").collect()}
     assert got == brute.ingest(rows)
     assert all(isinstance(v, dt.datetime) for v in [rows[0]["timestamp"]])
+
+
+def test_console_preview_runs(spark, tables, scratch):
+    stream = replay_files(spark, tables("sf0.001"), file_glob="text_lines.parquet",
+                          schema=echo.TEXT_LINE_SCHEMA).select("value")
+    query = echo.start_console_preview(stream, scratch + "/ck", interval=None)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0
