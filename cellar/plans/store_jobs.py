@@ -168,11 +168,14 @@ def _write_clock_micros() -> int:
 def table_lifecycle(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Run the DDL log against an empty catalog; keeps the resulting catalog.
 
-    Returns one ``ddl_id, result`` row per request.
+    The requests are kept as the store's DDL log, whose outcome is the
+    store's catalog.  Returns one ``ddl_id, result`` row per request.
     """
     ddl = read_table(spark, tables_dir, "table_ddl")
     root = store_root or new_run_dir(spark, "table_lifecycle") + "/store"
-    store.write_catalog(catalog_from_ddl(ddl), root)
+    ddl.select("ddl_id", "action", "table_name", "families", "max_versions", "requested_at").write.mode(
+        "append"
+    ).parquet(f"{root}/ddl")
     return ddl_results(ddl)
 
 

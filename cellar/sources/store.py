@@ -2,7 +2,8 @@
 
 Layout under the store root::
 
-    catalog/                 table_name, families, max_versions
+    ddl/                     table requests (create, drop, exists, list), appended
+    catalog/                 table_name, families, max_versions (when no ddl/ log)
     gen=<id>/log/commit=<c>/ the write log of one generation (mutation schema),
                              one folder per committed write
     gen=<id>/absorbed/       the previous generation's commits a compaction took in
@@ -21,6 +22,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.operators.catalog import catalog_from_ddl, ddl_results
 from cellar.operators.cells import accepted, cell_versions
 from cellar.session import list_folders, path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
@@ -32,6 +34,52 @@ def _now_generation() -> str:
     return f"{time.time_ns():020d}"
 
 
+DDL_SCHEMA = "ddl_id bigint, action string, table_name string, families array<string>, max_versions int, requested_at timestamp"
+
+
+def run_ddl(
+    spark: SparkSession,
+    root: str,
+    action: str,
+    table_name: str | None = None,
+    families: list[str] | None = None,
+    max_versions: int | None = None,
+) -> str:
+    """Apply one table request (``create``, ``drop``, ``exists``, ``list``) to
+    the store and return its result, by the rules of
+    :mod:`cellar.operators.catalog`.
+
+    The request is appended to the store's DDL log; the catalog is that
+    log's outcome, so it is never rewritten in place.
+    """
+    ddl_id = time.time_ns()
+    request = spark.createDataFrame(
+        [(ddl_id, action, table_name, families, max_versions, None)], DDL_SCHEMA
+    ).withColumn("requested_at", F.current_timestamp())
+    request.write.mode("append").parquet(f"{root}/ddl")
+    results = ddl_results(spark.read.parquet(f"{root}/ddl"))
+    return results.where(F.col("ddl_id") == ddl_id).first()["result"]
+
+
+def create_table(spark: SparkSession, root: str, name: str, families: list[str], max_versions: int | None = None) -> str:
+    """``created``, ``exists`` (left unchanged) or ``error`` (a family listed twice)."""
+    return run_ddl(spark, root, "create", name, families, max_versions)
+
+
+def drop_table(spark: SparkSession, root: str, name: str) -> str:
+    """``dropped``, or ``error`` for a table that does not exist."""
+    return run_ddl(spark, root, "drop", name)
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    return run_ddl(spark, root, "exists", name) == "true"
+
+
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    listed = run_ddl(spark, root, "list")
+    return listed.split(",") if listed else []
+
+
 def write_catalog(catalog: DataFrame, root: str) -> None:
     catalog.select("table_name", "families", "max_versions").write.mode("overwrite").parquet(f"{root}/catalog")
 
@@ -43,6 +91,10 @@ def ensure_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> None:
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The store's tables: the outcome of its DDL log when it has one, else
+    the catalog written for it."""
+    if path_exists(spark, f"{root}/ddl"):
+        return catalog_from_ddl(spark.read.parquet(f"{root}/ddl"))
     return spark.read.parquet(f"{root}/catalog")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 import brute
 from cellar.plans import store_jobs as sj
+from cellar.sources import store
 from cellar.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.01"]
@@ -27,7 +28,7 @@ def test_lifecycle(spark, case, scratch):
     d, results, catalog, _, _ = case
     got = {r.ddl_id: r.result for r in sj.table_lifecycle(spark, d, store_root=scratch + "/s").collect()}
     assert got == results
-    kept = {r.table_name: (list(r.families), r.max_versions) for r in spark.read.parquet(scratch + "/s/catalog").collect()}
+    kept = {r.table_name: (list(r.families), r.max_versions) for r in store.read_catalog(spark, scratch + "/s").collect()}
     assert kept == catalog
 
 
@@ -203,3 +204,24 @@ def test_store_audit(spark, case):
     visible = sorted(((m["table_name"], m["row_key"], m["family"], m["qualifier"], m["version"], m["value"])
                       for m in muts if want[m["mutation_id"]] == "visible"), key=repr)
     assert visible == _flat(brute.visible(muts, catalog))
+
+
+def test_table_operations_on_a_store(spark, scratch):
+    from cellar.operators import cells as cell_ops
+    from cellar.sources.tables import MUTATION_SCHEMA
+
+    root = scratch + "/ops"
+    assert store.create_table(spark, root, "test-table", ["info"]) == "created"
+    assert store.create_table(spark, root, "test-table", ["info", "raw"], 5) == "exists"
+    assert store.create_table(spark, root, "dup", ["a", "a"]) == "error"
+    assert store.table_exists(spark, root, "test-table") and not store.table_exists(spark, root, "dup")
+    assert store.create_table(spark, root, "b_table", ["f"], 2) == "created"
+    assert store.list_tables(spark, root) == ["b_table", "test-table"]
+    assert store.drop_table(spark, root, "b_table") == "dropped"
+    assert store.drop_table(spark, root, "b_table") == "error"
+    assert store.list_tables(spark, root) == ["test-table"]
+    # The one literal cell of a made-up row.
+    cell = spark.createDataFrame([(1, "test-table", "test", "info", "origin", 1, "put", "test")], MUTATION_SCHEMA)
+    store.append_mutations(spark, cell, root)
+    got = cell_ops.newest_cells(store.read_mutations(spark, root), store.read_catalog(spark, root)).collect()
+    assert [(r.row_key, r.family, r.qualifier, r.value) for r in got] == [("test", "info", "origin", "test")]
