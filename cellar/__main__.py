@@ -37,8 +37,15 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _records(spark: SparkSession, args: argparse.Namespace, starting: str):
     if args.replay:
-        return replay_files(spark, args.replay, file_glob=args.replay_glob)
-    return kafka_records(spark, args.kafka, args.topics, starting_offsets=starting, min_partitions=args.min_partitions)
+        return replay_files(spark, args.replay, file_glob=args.replay_glob, max_files_per_trigger=args.max_files_per_trigger)
+    return kafka_records(
+        spark,
+        args.kafka,
+        args.topics,
+        starting_offsets=starting,
+        min_partitions=args.min_partitions,
+        max_offsets_per_trigger=args.max_offsets_per_trigger,
+    )
 
 
 def _interval(args: argparse.Namespace, default: str) -> str | None:
@@ -61,7 +68,9 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--topics")
         s.add_argument("--replay")
         s.add_argument("--replay-glob")
+        s.add_argument("--max-files-per-trigger", type=int)
         s.add_argument("--min-partitions", type=int)
+        s.add_argument("--max-offsets-per-trigger", type=int)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--interval")
         s.add_argument("--once", action="store_true")

@@ -19,13 +19,16 @@ def kafka_records(
     topics: str,
     starting_offsets: str = "latest",
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to Kafka ``topics``; key and value become text.
 
     Needs the Kafka connector on the classpath.  ``starting_offsets`` applies
     to the first start only; later starts resume from the checkpoint.
     ``min_partitions`` splits large topic partitions over more tasks, so a
-    hot partition does not parse its whole batch in one task.
+    hot partition does not parse its whole batch in one task;
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a start from the
+    earliest offset works through a large backlog in steady batches.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -35,6 +38,8 @@ def kafka_records(
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()
     return raw.select(
         F.col("key").cast("string").alias("key"),
