@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Iterator
@@ -67,6 +68,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/cellar-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+# Threads sharing a session take turns changing its charset settings.
+_CHARSET_LOCK = threading.Lock()
+
+
 @contextlib.contextmanager
 def java_charsets(spark: SparkSession) -> Iterator[None]:
     """Allow every JVM charset (GBK included) in ``decode``, replacing bad bytes.
@@ -76,14 +81,15 @@ def java_charsets(spark: SparkSession) -> Iterator[None]:
     session is left as it was.
     """
     keys = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "true")
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    with _CHARSET_LOCK:
+        before = {k: spark.conf.get(k, None) for k in keys}
+        for k in keys:
+            spark.conf.set(k, "true")
+        try:
+            yield
+        finally:
+            for k, v in before.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
