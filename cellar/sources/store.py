@@ -28,15 +28,16 @@ from cellar.session import list_folders, path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
 
 FIRST_GENERATION = "00000000000000000000"
+DDL_SCHEMA = (
+    "ddl_id bigint, action string, table_name string, families array<string>, "
+    "max_versions int, requested_at timestamp"
+)
 
 
 def _now_generation() -> str:
     return f"{time.time_ns():020d}"
 
 
-DDL_SCHEMA = "ddl_id bigint, action string, table_name string, families array<string>, max_versions int, requested_at timestamp"
-
-
 def run_ddl(
     spark: SparkSession,
     root: str,
@@ -86,7 +87,7 @@ def write_catalog(catalog: DataFrame, root: str) -> None:
 
 def ensure_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> None:
     """Write the catalog unless the store already has one (restarts keep it)."""
-    if not path_exists(spark, f"{root}/catalog"):
+    if not path_exists(spark, f"{root}/catalog") and not path_exists(spark, f"{root}/ddl"):
         write_catalog(catalog, root)
 
 
