@@ -117,7 +117,10 @@ def log_path(spark: SparkSession, root: str) -> str:
 
 
 def _as_log(mutations: DataFrame) -> DataFrame:
-    return mutations.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MUTATION_SCHEMA.fields])
+    # Rows are sorted by key within each written file, so Parquet min/max
+    # statistics let row-key predicates skip row groups (a local sort, no shuffle).
+    log = mutations.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MUTATION_SCHEMA.fields])
+    return log.sortWithinPartitions("table_name", "row_key")
 
 
 def append_mutations(spark: SparkSession, mutations: DataFrame, root: str) -> str:
@@ -229,7 +232,13 @@ def compact(spark: SparkSession, root: str) -> str:
             F.lit(None).cast("string").alias("value"),
         )
     )
-    kept = cells_kept.unionByName(markers)
+    # A compaction rewrites everything anyway, so it also range-partitions by
+    # key: each file then covers its own key range and point reads skip files.
+    kept = (
+        cells_kept.unionByName(markers)
+        .repartitionByRange("table_name", "row_key")
+        .sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
+    )
     gen = _now_generation()
     kept.write.mode("errorifexists").parquet(f"{root}/gen={gen}/log/commit=compacted")
     absorbed = [(old_gen, p.rsplit("/", 1)[1]) for p in own]

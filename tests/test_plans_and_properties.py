@@ -105,3 +105,24 @@ def test_compaction_keeps_writes_that_race_it(spark, tables, scratch):
     store.compact(spark, root)
     store.append_mutations(spark, second.limit(0), root)
     assert brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root))) == want
+
+
+def test_store_files_are_sorted_by_row_key(spark, tables, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    d = tables("odd")
+    root = scratch + "/store"
+    store.write_catalog(sj.catalog(spark, d), root)
+    store.append_mutations(spark, sj.mutations(spark, d), root)
+    gen = store.compact(spark, root)
+    files = sorted(glob.glob(f"{root}/gen={gen}/log/commit=compacted/*.parquet"))
+    ranges = []
+    for f in files:
+        keys = [(t, r) for t, r in zip(*pq.read_table(f, columns=["table_name", "row_key"]).to_pydict().values())]
+        assert keys == sorted(keys)
+        if keys:
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
