@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellar.operators.camera import CAMERA_FAMILY, CAMERA_TABLE, ingest_cells, parse_records
+from cellar.operators.camera import CAMERA_FAMILY, CAMERA_QUALIFIER, CAMERA_TABLE, ingest_cells, parse_records
 from cellar.operators.cells import newest_cells
 from cellar.session import new_run_dir
 from cellar.sources import store
@@ -82,3 +82,34 @@ def camera_event_ingest(spark: SparkSession, tables_dir: str, run_dir: str | Non
     )
     query.awaitTermination()
     return read_camera_table(spark, store_root)
+
+
+def ingested_camera_range_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    prefix: str = "CX00417_",
+    start_ms: int = 1_709_856_000_000,
+    end_ms: int = 1_709_942_400_000,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Ingest ``camera_records`` as a stream, then read one camera's events in
+    [start, end) from the ingested table through its camera_time row keys.
+
+    The key prefix reaches the Parquet scan of the store, whose files are
+    sorted by row key, so other cameras' row groups are skipped.
+    """
+    root = run_dir or new_run_dir(spark, "ingested_camera_range_scan")
+    store_root = f"{root}/store"
+    store.write_catalog(camera_table_definition(spark), store_root)
+    query = start_camera_ingest(
+        replay_table(spark, tables_dir, "camera_records"), store_root, f"{root}/checkpoint", interval=None
+    )
+    query.awaitTermination()
+    millis = F.regexp_extract("row_key", "_([^_]*)\\z", 1).try_cast("bigint")
+    rows = F.col("row_key").startswith(prefix) & (millis >= start_ms) & (millis < end_ms)
+    cells = newest_cells(
+        store.read_mutations(spark, store_root), store.read_catalog(spark, store_root), rows=rows, tables=[CAMERA_TABLE]
+    )
+    return cells.where((F.col("family") == CAMERA_FAMILY) & (F.col("qualifier") == CAMERA_QUALIFIER)).select(
+        "row_key", "value"
+    )

@@ -117,3 +117,16 @@ def test_console_preview_runs(spark, tables, scratch):
     query = echo.start_console_preview(stream, scratch + "/ck", interval=None)
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] > 0
+
+
+def test_ingested_camera_range_scan(spark, tables, scratch):
+    d = tables("sf0.01")
+    rows = [r.asDict() for r in cr.records(spark, d).collect()]
+
+    def in_range(key):
+        tail = key.rsplit("_", 1)[1]
+        return key.startswith("CX00417_") and tail.isdigit() and 1709856000000 <= int(tail) < 1709942400000
+
+    want = {k: v for k, v in brute.ingest(rows).items() if in_range(k)}
+    got = {r.row_key: r.value for r in ingest.ingested_camera_range_scan(spark, d, run_dir=scratch + "/r").collect()}
+    assert got == want and want
