@@ -41,10 +41,18 @@ def key_counts(records: DataFrame) -> DataFrame:
     return record_keys(records).groupBy("key").agg(F.sum("n").cast("bigint").alias("count"))
 
 
-def camera_counts(records: DataFrame) -> DataFrame:
-    """Running count of good records per camera, each log position once."""
+def camera_counts(records: DataFrame, dedupe_positions: bool = True) -> DataFrame:
+    """Running count of good records per camera, each log position once.
+
+    De-duplication keeps every seen position in the state.  A checkpointed
+    Kafka source never delivers one offset twice, so on such a source
+    ``dedupe_positions=False`` gives the same counts without that state;
+    keep it on for sources that can repeat a position (replayed files).
+    """
     good = parse_records(records).where(F.col("reason").isNull()).select(*POSITION, "camera")
-    return good.dropDuplicates(POSITION).groupBy("camera").agg(F.count(F.lit(1)).alias("count"))
+    if dedupe_positions:
+        good = good.dropDuplicates(POSITION)
+    return good.groupBy("camera").agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_key_counts(
@@ -73,7 +81,11 @@ def start_key_counts(
 
 
 def start_camera_counts(
-    records: DataFrame, out_dir: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
+    records: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    interval: str | None = BATCH_INTERVAL,
+    dedupe_positions: bool = True,
 ) -> StreamingQuery:
     """Emit the cameras whose count changed after each batch.
 
@@ -101,7 +113,7 @@ def start_camera_counts(
         commit_batch(spark, snapshots_dir, batch_id)
 
     writer = (
-        camera_counts(records)
+        camera_counts(records, dedupe_positions)
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)

@@ -130,3 +130,14 @@ def test_ingested_camera_range_scan(spark, tables, scratch):
     want = {k: v for k, v in brute.ingest(rows).items() if in_range(k)}
     got = {r.row_key: r.value for r in ingest.ingested_camera_range_scan(spark, d, run_dir=scratch + "/r").collect()}
     assert got == want and want
+
+
+def test_camera_counts_without_position_state_on_unique_positions(spark, tables, scratch):
+    rows, folders = _split_records(spark, tables, scratch, parts=2)
+    unique = brute.once_per_position(rows)
+    inbox = scratch + "/unique"
+    spark.createDataFrame(unique, RECORD_SCHEMA).coalesce(2).write.parquet(inbox)
+    _run(counts.start_camera_counts, replay_files(spark, inbox), scratch + "/c", scratch + "/ck",
+         interval=None, dedupe_positions=False)
+    cams = {r.camera: r["count"] for r in counts.current_camera_counts(spark, scratch + "/c").collect()}
+    assert cams == dict(Counter(e["camera"] for e in brute.good_events(rows)))
