@@ -206,16 +206,19 @@ def mutation_status(mutations: DataFrame, catalog: DataFrame) -> DataFrame:
     is ever ranked whole in one task.
     """
     checked = validate(mutations, catalog)
-    acc = _keyed(accepted(mutations, catalog))
+    # One reduction of the accepted log serves both summaries below, so the
+    # log is scanned once for them (and once more for the rows being judged).
+    per_version = (
+        _keyed(accepted(mutations, catalog))
+        .groupBy(*CELL, "version", "op")
+        .agg(F.max(F.struct("mutation_id", "value")).alias("_winner"), F.first("max_versions").alias("max_versions"))
+    )
     deleted = (
-        acc.where(F.col("op") == "delete")
+        per_version.where(F.col("op") == "delete")
         .groupBy("table_name", "row_key")
         .agg(F.max("version").alias("_deleted_at"))
     )
-    puts = acc.where(F.col("op") == "put")
-    winners = puts.groupBy(*CELL, "version").agg(
-        F.max(F.struct("mutation_id", "value")).alias("_winner"), F.first("max_versions").alias("max_versions")
-    )
+    winners = per_version.where(F.col("op") == "put").drop("op")
     bound = catalog.agg(F.max("max_versions")).first()[0] or 1
     newest_first = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     kept = (
