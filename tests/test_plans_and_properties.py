@@ -126,3 +126,18 @@ def test_store_files_are_sorted_by_row_key(spark, tables, scratch):
             ranges.append((keys[0], keys[-1]))
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_validated_events_layout(spark, tables, scratch):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    path = scratch + "/events"
+    events = cr.validated_events(spark, tables("odd"), out_path=path)
+    days = sorted(os.path.basename(p) for p in glob.glob(path + "/day=*"))
+    assert days == sorted(f"day={r.day}" for r in events.select("day").distinct().collect())
+    for f in glob.glob(path + "/day=*/*.parquet"):
+        keys = list(zip(*pq.read_table(f, columns=["camera", "offset"]).to_pydict().values()))
+        assert keys == sorted(keys)
