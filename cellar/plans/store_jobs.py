@@ -68,6 +68,29 @@ WITH named AS (
 )
 """
 
+TABLE_LIFECYCLE_SQL = STORE_STATE_CTE + """
+, lives AS (
+  SELECT c.table_name, c.ddl_id AS created_at,
+         (SELECT min(d.ddl_id) FROM steps d
+          WHERE d.table_name = c.table_name AND d.action = 'drop' AND d.existed AND d.ddl_id > c.ddl_id) AS dropped_at
+  FROM created c
+), listed AS (
+  SELECT l.ddl_id, coalesce(string_agg(v.table_name, ',' ORDER BY v.table_name), '') AS result
+  FROM table_ddl l
+  LEFT JOIN lives v ON v.created_at < l.ddl_id AND (v.dropped_at IS NULL OR l.ddl_id < v.dropped_at)
+  WHERE l.action = 'list'
+  GROUP BY l.ddl_id
+)
+SELECT ddl_id, CASE
+    WHEN action = 'create' THEN CASE WHEN existed THEN 'exists' WHEN NOT families_ok THEN 'error' ELSE 'created' END
+    WHEN action = 'drop' THEN CASE WHEN existed THEN 'dropped' ELSE 'error' END
+    WHEN action = 'exists' THEN CASE WHEN existed THEN 'true' ELSE 'false' END
+    ELSE 'error' END AS result
+FROM steps
+UNION ALL SELECT ddl_id, result FROM listed
+UNION ALL SELECT ddl_id, 'error' AS result FROM table_ddl WHERE table_name IS NULL AND action <> 'list'
+"""
+
 SCAN_TABLE_SQL = STORE_STATE_CTE + """
 SELECT table_name, row_key, family, qualifier, version, value FROM ranked WHERE rank <= max_versions
 """
@@ -143,6 +166,7 @@ SELECT family AS tag, concat_ws(chr(9), table_name, row_key, qualifier, coalesce
 FROM ranked WHERE rank = 1
 """
 
+
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cell_mutations", spread=True)
 
