@@ -1,6 +1,6 @@
 """Column expressions: ``Column -> Column``, all built-in Catalyst functions."""
 
-from cellar.functions.events import camera_text, event_row_key, is_json_object, json_fields
+from cellar.functions.events import camera_text, camera_time_range, event_row_key, is_json_object, json_fields
 from cellar.functions.hashing import md5_upper, random_row_key
 from cellar.functions.sizes import format_size
 from cellar.functions.text import (
@@ -24,6 +24,7 @@ from cellar.functions.timefmt import (
 
 __all__ = [
     "camera_text",
+    "camera_time_range",
     "epoch_millis",
     "event_row_key",
     "format_duration",

@@ -53,3 +53,14 @@ def camera_text(camera: Column) -> Column:
 def event_row_key(camera: Column, event_time: Column) -> Column:
     """Row key ``camera + '_' + epoch milliseconds`` of the event time."""
     return F.concat(camera_text(camera), F.lit("_"), epoch_millis(event_time).cast("string"))
+
+
+def camera_time_range(prefix: str, start_ms: int, end_ms: int, key: Column | str = "row_key") -> Column:
+    """Row keys of one camera (``prefix`` is ``camera + '_'``) whose time part,
+    the integer after the last ``_``, lies in [``start_ms``, ``end_ms``).
+
+    The prefix test reaches the Parquet scan as a pushed filter.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    millis = F.regexp_extract(key, "_([^_]*)\\z", 1).try_cast("bigint")
+    return key.startswith(prefix) & (millis >= start_ms) & (millis < end_ms)

@@ -14,6 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.events import camera_time_range
 from cellar.operators import cells
 from cellar.operators.catalog import catalog_from_ddl, ddl_results
 from cellar.session import new_run_dir
@@ -298,8 +299,7 @@ def camera_time_range_scan(
     The key prefix reaches the Parquet scan as a pushed filter; the time part
     after the last ``_`` is compared as an integer.
     """
-    millis = F.regexp_extract("row_key", "_([^_]*)\\z", 1).try_cast("bigint")
-    rows = F.col("row_key").startswith(prefix) & (millis >= start_ms) & (millis < end_ms)
+    rows = camera_time_range(prefix, start_ms, end_ms)
     newest = cells.newest_cells(
         mutations(spark, tables_dir), catalog(spark, tables_dir), rows=rows, tables=["camera_events"]
     )

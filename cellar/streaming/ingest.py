@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellar.functions.events import camera_time_range
 from cellar.operators.camera import CAMERA_FAMILY, CAMERA_QUALIFIER, CAMERA_TABLE, ingest_cells, parse_records
 from cellar.operators.cells import newest_cells
 from cellar.session import new_run_dir
@@ -105,8 +106,7 @@ def ingested_camera_range_scan(
         replay_table(spark, tables_dir, "camera_records"), store_root, f"{root}/checkpoint", interval=None
     )
     query.awaitTermination()
-    millis = F.regexp_extract("row_key", "_([^_]*)\\z", 1).try_cast("bigint")
-    rows = F.col("row_key").startswith(prefix) & (millis >= start_ms) & (millis < end_ms)
+    rows = camera_time_range(prefix, start_ms, end_ms)
     cells = newest_cells(
         store.read_mutations(spark, store_root), store.read_catalog(spark, store_root), rows=rows, tables=[CAMERA_TABLE]
     )
