@@ -220,3 +220,12 @@ def test_first_keys_over_the_cap_uses_global_order(spark):
     got = [r.row_key for r in cells.first_keys(keys, 12).collect()]
     assert sorted(got) == sorted(sorted({f"u{i}" for i in range(50)})[:12])
     assert sorted(r.row_key for r in cells.first_keys(keys, 100).collect()) == sorted({f"u{i}" for i in range(50)})
+
+
+def test_camera_time_range_keys(spark):
+    # Made-up row keys around the edges of one day.
+    keys = ["CX00417_1709856000000", "CX00417_1709942399999", "CX00417_1709942400000", "CX00417_1709855999999",
+            "CX00417_x", "CX00417_", "CX004170_1709856000001", "A_B_1709856000001", "CX00417_A_1709856000001"]
+    df = spark.createDataFrame([(k,) for k in keys], "row_key string")
+    got = sorted(r.row_key for r in df.where(cf.camera_time_range("CX00417_", 1709856000000, 1709942400000)).collect())
+    assert got == ["CX00417_1709856000000", "CX00417_1709942399999", "CX00417_A_1709856000001"]
