@@ -13,13 +13,11 @@ classes there is no classifier and the statistics alone decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellar.llm.arrays import combine, feature_sums, hash_spans, slices, split_words, text_column
 from cellar.llm.frames import add_columns
