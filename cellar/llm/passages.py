@@ -145,9 +145,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = PASSAGE_WORDS) -> Da
         columns = [block.column(n) for n in names]
         return pa.Table.from_arrays([*columns, pa.array([t.decode() for t in kept], pa.string()), pa.array(counts), pa.array(removed)], names=schema.names)
 
-    recurs = answer(ask(rows, buckets, passages.ask_anchors), REPEATED, recurs, np.uint8)
-    held = answer(ask(rows, buckets, ask_windows, recurs), EARLIER, _held_earlier, np.int64)
-    out = rows.groupBy("_block").cogroup(recurs.union(held).groupBy("block")).applyInArrow(cut, schema)
+    recurring = answer(ask(rows, buckets, passages.ask_anchors), REPEATED, recurs, np.uint8)
+    held = answer(ask(rows, buckets, ask_windows, recurring), EARLIER, _held_earlier, np.int64)
+    out = rows.groupBy("_block").cogroup(recurring.union(held).groupBy("block")).applyInArrow(cut, schema)
     ordered = [F.col("_text" if c == "text" else f"_c{i}").alias(c) for i, c in enumerate(docs.columns) if c not in ("n_words", "n_removed")]
     return out.select(*ordered, F.col("_words").alias("n_words"), F.col("_removed").alias("n_removed"))
 
