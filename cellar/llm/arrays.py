@@ -36,7 +36,7 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * _M1 + right)
 
 
-def slices(texts: list[bytes], limit: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def slices(texts: list[bytes], limit: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of consecutive texts of at most ``limit`` bytes (a longer text stands alone)."""
     start, size = 0, 0
     for i, text in enumerate(texts):
@@ -145,7 +145,7 @@ def text_features(texts: list[bytes], buckets: int, sizes: tuple[int, ...]) -> I
     data = np.concatenate([np.frombuffer(b"\n", np.uint8), words.data])
     data = np.where(IS_SPACE[data], np.uint8(32), data)
     lanes = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    piece = 1 << 21
+    piece = 1 << 19
     for lo in range(0, len(lanes), piece):
         hi = min(lo + piece, len(lanes))
         spaces = np.concatenate([[0], np.cumsum(data[lo : hi + 8] == 32, dtype=np.int32)])

@@ -15,23 +15,20 @@ def add_columns(
 ) -> DataFrame:
     """Append the columns ``added`` (a DDL string), made from the ``inputs`` of each Arrow batch.
 
-    Text inputs reach ``make`` as UTF-8 bytes.  Columns of ``df`` whose names
-    clash with an added one are replaced; all others pass through unchanged.
+    Columns of ``df`` whose names clash with an added one are replaced; all others pass through unchanged.
     """
     new = T.StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names]
-    internal = [f"_in{i}" for i in range(len(inputs))]
-    source = df.select(
-        *(F.col(f"`{f.name}`").alias(f"_c{i}") for i, f in enumerate(kept)),
-        *(F.col(f"`{name}`").cast("binary").alias(to) for name, to in zip(inputs, internal, strict=True)),
-    )
+    place = {f.name.lower(): i for i, f in enumerate(kept)}
+    replaced = [name for name in inputs if name.lower() not in place]
+    place |= {name.lower(): len(kept) + i for i, name in enumerate(replaced)}
+    source = df.select(*(F.col(f"`{name}`").alias(f"_c{i}") for i, name in enumerate([*(f.name for f in kept), *replaced])))
     carried = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            given = pa.RecordBatch.from_arrays(batch.columns[carried:], names=inputs)
-            made = make(given)
+            made = make(pa.RecordBatch.from_arrays([batch.column(place[name.lower()]) for name in inputs], names=inputs))
             arrays = [*batch.columns[:carried], *(pa.array(made[f.name]) for f in new)]
             yield pa.RecordBatch.from_arrays(arrays, names=[f"_c{i}" for i in range(len(arrays))])
 

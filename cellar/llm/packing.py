@@ -50,7 +50,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_T
         tokenizer = word_tokenizer(vocabulary)
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for first, texts in slices(text_column(batch, "text"), 16 << 20):
+            for first, texts in slices(text_column(batch, "text"), 4 << 20):
                 ids, counts = tokenizer.encode(texts)
                 total = counts + 1
                 ids = np.insert(ids, np.cumsum(counts), END_OF_TEXT).astype("<u4")
