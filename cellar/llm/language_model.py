@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm.arrays import combine, slices, split_words
-from cellar.llm.lookup import ANSWERED, answer, ask, block_texts, in_blocks, key_ranges, numbers, read_answers
+from cellar.llm.lookup import ANSWERED, answer, ask, block_count, block_texts, in_blocks, key_ranges, numbers, read_answers
 from cellar.llm.training import crc_remainder
 from cellar.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     marked = docs.withColumn("_trained", F.coalesce(trained, F.lit(False)))
     rows, buckets = in_blocks(marked), key_ranges(docs)
     flag = f"_c{len(docs.columns)}"
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = block_count(docs)
 
     def grams_of(block: pa.Table) -> tuple[Grams, np.ndarray]:
         trained = block.column(flag).to_numpy()

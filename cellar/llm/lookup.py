@@ -27,18 +27,22 @@ ANSWERED = "block int, step int, bucket int, answer binary"
 NO_ID = (1 << 63) - 1
 
 
+def block_count(df: DataFrame) -> int:
+    """Into how many blocks documents are gathered: a few more than partitions, to even out their sizes."""
+    return 3 * key_ranges(df) // 2 or 1
+
+
 def in_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` with its columns as ``_c0, _c1, ...`` and ``_id``, ``_text``, ``_block`` beside them.
 
     A null id counts as the largest, a null text as empty.
     """
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(F.col("doc_id"), F.length("text"))
     return docs.select(
         *(F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(docs.columns) if c != "text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
         F.col("text").cast("binary").alias("_text"),
-        F.pmod(key, F.lit(blocks)).cast("int").alias("_block"),
+        F.pmod(key, F.lit(block_count(docs))).cast("int").alias("_block"),
     )
 
 
@@ -50,7 +54,7 @@ def block_texts(block: pa.Table) -> tuple[np.ndarray, list[bytes]]:
 
 def key_ranges(df: DataFrame) -> int:
     """Into how many buckets the keys of this session's lookups are dealt."""
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def ask(rows: DataFrame, buckets: int, questions: Callable[[pa.Table, dict], tuple[np.ndarray, np.ndarray]], answers: DataFrame | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from cellar.llm.arrays import slices, text_column
 from cellar.llm.running import with_total_before
 from cellar.llm.tokens import word_tokenizer
+from cellar.session import work_root
 from cellar.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -126,6 +127,8 @@ def plan_packing(lengths: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, which has a ``length``."""
+    work_root(pieces.sparkSession)
+    pieces = pieces.checkpoint()  # sorting reads them twice; texts are tokenised once
     ranked = with_total_before(pieces.withColumn("_one", F.lit(1).cast("long")), "length", ["doc_id", "piece", "ids_crc32"], "_one", "_rank")
     ranked = ranked.drop("_one").checkpoint()
     plan = plan_packing(ranked.groupBy("length").agg(F.count("*").alias("n")), capacity)
