@@ -1,9 +1,9 @@
 """Camera-event JSON fields and row keys.
 
-An event is JSON text with at least ``camera`` and ``time``; other fields are
-carried along unread.  Field names may be unquoted, and of a repeated field
+An event is one JSON object with at least ``camera`` and ``time``; other fields
+are carried along unread.  Field names may be unquoted, and of a repeated field
 the last one counts.  A non-string ``camera`` (a number, say) is kept as its
-JSON text.
+JSON text, digit for digit.
 """
 
 from __future__ import annotations
@@ -14,35 +14,45 @@ from pyspark.sql import types as T
 
 from cellar.functions.timefmt import epoch_millis
 
-CORRUPT_FIELD = "_corrupt"
-
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
 }
 
 # The fields of an event that jobs read; everything else stays in the raw text.
 EVENT_FIELDS = ("camera", "time", "plate")
 
+_RENDERED_NUMBER = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
+
 
 def json_fields(text: Column | str, fields=EVENT_FIELDS) -> Column:
     """Parse JSON object text into a struct of string ``fields``.
 
-    The struct also holds ``_corrupt``: the raw text when it is not a JSON
-    object.  Empty text gives a null struct.
+    Null unless the text is exactly one object.  The parser by itself ignores
+    whatever follows a value, so the text is read as the only item of a list.
     """
     text = F.col(text) if isinstance(text, str) else text
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(CORRUPT_FIELD, T.StringType())]
-    )
-    return F.from_json(text, schema, JSON_OPTIONS)
+    item = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item), JSON_OPTIONS)
+    return F.when((F.size(items) == 1) & F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")), items[0])
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when :func:`json_fields` saw a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return parsed.isNotNull()
+
+
+def number_as_written(value: Column, text: Column, field: str) -> Column:
+    """``value`` of ``field`` with the digits of ``text`` where it is an unquoted fraction or power.
+
+    The JSON reader gives such numbers in a form of its own (1.50 as 1.5).
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'[{{,]\s*"?{field}"?\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    fraction = value.rlike(_RENDERED_NUMBER) & value.rlike("[.eE]")
+    return F.when(fraction, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 
 def camera_text(camera: Column) -> Column:

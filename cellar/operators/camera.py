@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.events import camera_text, event_row_key, is_json_object, json_fields
+from cellar.functions.events import camera_text, event_row_key, is_json_object, json_fields, number_as_written
 from cellar.functions.timefmt import epoch_millis, parse_utc_strict
 from cellar.sources.tables import POSITION
 
@@ -45,7 +45,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
     return (
-        parsed.withColumn("camera", camera_text(F.col("_j.camera")))
+        parsed.withColumn("camera", camera_text(number_as_written(F.col("_j.camera"), F.col("value"), "camera")))
         .withColumn("plate", F.col("_j.plate"))
         .withColumn("event_time", F.when(is_json_object(F.col("_j")), event_time))
         .withColumn("event_ms", epoch_millis(F.col("event_time")))

@@ -89,10 +89,6 @@ def _drop_deleted(versions: DataFrame) -> DataFrame:
     return kept.drop("_deleted_at")
 
 
-# Largest key list that is broadcast to filter the log before it is reduced.
-KEY_BROADCAST_ROWS = 2_000_000
-
-
 def _restrict(
     mutations: DataFrame,
     rows: Column | None,
@@ -101,16 +97,14 @@ def _restrict(
 ) -> DataFrame:
     # Row, table and key restrictions commute with every step of a read (all
     # of them work within one row), so they are applied to the log itself:
-    # predicates reach the Parquet scan, and a small key list is broadcast so
-    # that only requested rows are shuffled at all.
+    # predicates reach the Parquet scan, and only requested rows are reduced.
+    # Spark broadcasts the keys where their measured size allows it.
     if tables is not None:
         mutations = mutations.where(F.col("table_name").isin(tables))
     if rows is not None:
         mutations = mutations.where(rows)
     if keys is not None:
-        wanted = keys.distinct()
-        if wanted.count() <= KEY_BROADCAST_ROWS:
-            mutations = mutations.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        mutations = mutations.join(keys.distinct(), keys.columns, "left_semi")
     return mutations
 
 
@@ -337,16 +331,11 @@ def row_delete_mutations(keys: DataFrame, table_name: str, version: int, seq: in
 def first_keys(keys: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` distinct ``row_key`` values in ascending UTF-8 order.
 
-    When there are no more keys than ``limit`` all of them qualify and no
-    ordering is needed.  Otherwise the keys are numbered in order with a
-    range-partitioned sort (per-partition counts give each partition its
+    The keys are numbered in order with a range-partitioned sort (per-partition counts give each partition its
     first number), so the cut never gathers per-partition top lists into a
     single task the way a large ``orderBy().limit()`` does.
     """
-    distinct = keys.select("row_key").distinct()
-    if distinct.count() <= limit:
-        return distinct
-    numbered, _ = number_in_order(distinct, "row_key", "_i")
+    numbered, _ = number_in_order(keys.select("row_key").distinct(), "row_key", "_i")
     return numbered.where(F.col("_i") < limit).select("row_key")
 
 

@@ -163,13 +163,13 @@ SELECT mutation_id, table_name, row_key, family, qualifier, version, op, value F
 """
 
 EXPORT_TABLE_BY_FAMILY_SQL = STORE_STATE_CTE + """
-SELECT family AS tag, concat_ws(chr(9), table_name, row_key, qualifier, coalesce(value, '')) AS line
+SELECT family AS tag, concat_ws(chr(9), table_name, row_key, coalesce(qualifier, ''), coalesce(value, '')) AS line
 FROM ranked WHERE rank = 1
 """
 
 
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "cell_mutations", spread=True)
+    return read_table(spark, tables_dir, "cell_mutations")
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +327,7 @@ def export_table_by_family(spark: SparkSession, tables_dir: str, base: str | Non
     newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir))
     lines = newest.select(
         F.col("family").alias("tag"),
-        F.concat_ws("\t", "table_name", "row_key", "qualifier", F.coalesce("value", F.lit(""))).alias("line"),
+        F.concat_ws("\t", "table_name", "row_key", F.coalesce("qualifier", F.lit("")), F.coalesce("value", F.lit(""))).alias("line"),
     )
     write_text_by_tag(lines, base or new_run_dir(spark, "export_table_by_family") + "/text", text_col="line")
     return lines

@@ -7,10 +7,13 @@ gives the same micro-batch behaviour and the same checkpointed offsets.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.sources.tables import RECORD_SCHEMA
+from cellar.session import is_folder
+from cellar.sources.tables import RECORD_SCHEMA, table_path
 
 
 def kafka_records(
@@ -20,6 +23,7 @@ def kafka_records(
     starting_offsets: str = "latest",
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to Kafka ``topics``; key and value become text.
 
@@ -29,6 +33,8 @@ def kafka_records(
     hot partition does not parse its whole batch in one task;
     ``max_offsets_per_trigger`` bounds each micro-batch, so a start from the
     earliest offset works through a large backlog in steady batches.
+    ``options`` are passed on to the connector as they are, such as the
+    ``kafka.security.protocol`` and ``kafka.sasl.*`` of a secured cluster.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -40,7 +46,7 @@ def kafka_records(
         reader = reader.option("minPartitions", str(min_partitions))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+    raw = reader.options(**(options or {})).load()
     return raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -68,9 +74,16 @@ def replay_files(
 
 
 def replay_table(
-    spark: SparkSession, tables_dir: str, name: str, schema=RECORD_SCHEMA
+    spark: SparkSession, tables_dir: str, name: str, schema=RECORD_SCHEMA, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream one table of a tables folder, as if it were arriving now."""
+    """Stream one table of a tables folder, as if it were arriving now.
+
+    A table is a folder of files or a single file.  A file stream reads
+    folders only, so a single file is picked from the tables folder by name.
+    """
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return replay_files(spark, path, schema=schema, max_files_per_trigger=max_files_per_trigger)
     return replay_files(spark, tables_dir, schema=schema, file_glob=f"{name}.parquet")
 
 

@@ -123,7 +123,7 @@ def start_camera_counts(
 
 def current_camera_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each camera's latest count, from the newest consolidated snapshot."""
-    return latest_snapshot(spark, f"{out_dir}/snapshots").select("camera", "count")
+    return latest_snapshot(spark, f"{out_dir}/snapshots", "camera string, count long").select("camera", "count")
 
 
 def record_key_running_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ def record_key_running_count(spark: SparkSession, tables_dir: str, run_dir: str
         replay_table(spark, tables_dir, "camera_records"), f"{root}/counts", f"{root}/checkpoint", interval=None
     )
     query.awaitTermination()
-    return latest_snapshot(spark, f"{root}/counts").select("key", "count")
+    return latest_snapshot(spark, f"{root}/counts", "key string, count long").select("key", "count")
 
 
 def running_count_by_camera(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from cellar.session import new_run_dir
 from cellar.sources.sinks import preview
 from cellar.sources.streams import replay_table, socket_lines
 from cellar.sources.tables import RECORD_SCHEMA
-from cellar.streaming.runner import batch_folder, with_trigger
+from cellar.streaming.runner import batch_folder, with_trigger, written_batches
 
 ECHO_INTERVAL = "5 seconds"
 PREVIEW_ROWS = 10
@@ -62,7 +62,7 @@ def socket_line_echo(spark: SparkSession, tables_dir: str, run_dir: str | None =
     lines = replay_table(spark, tables_dir, "text_lines", schema=TEXT_LINE_SCHEMA)
     query = start_line_echo(lines, f"{root}/lines", f"{root}/checkpoint", interval=None)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/lines").select("value")
+    return written_batches(spark, f"{root}/lines", "value string").select("value")
 
 
 def start_preview(records: DataFrame, out_dir: str, checkpoint: str, interval: str | None, rows: int = PREVIEW_ROWS) -> StreamingQuery:
@@ -100,4 +100,5 @@ def preview_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     records = replay_table(spark, tables_dir, "camera_records", schema=RECORD_SCHEMA)
     query = start_preview(records, f"{root}/shown", f"{root}/checkpoint", interval=None)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/shown").drop("batch")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA)
+    return written_batches(spark, f"{root}/shown", f"{columns}, batch_id long").drop("batch")

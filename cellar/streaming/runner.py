@@ -55,6 +55,12 @@ def previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> int | No
     return committed_before(spark, base, batch_id)
 
 
-def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The newest committed snapshot under ``base``."""
-    return spark.read.parquet(batch_folder(base, committed_before(spark, base)))
+def latest_snapshot(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """The newest committed snapshot under ``base``; no rows of ``schema`` before the first."""
+    latest = committed_before(spark, base)
+    return spark.createDataFrame([], schema) if latest is None else spark.read.parquet(batch_folder(base, latest))
+
+
+def written_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """Everything that the batches under ``base`` wrote; no rows of ``schema`` if none ran."""
+    return spark.read.parquet(base) if path_exists(spark, base) else spark.createDataFrame([], schema)

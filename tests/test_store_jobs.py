@@ -146,7 +146,8 @@ def test_export_by_family(spark, case, scratch):
     newest = brute.visible(muts, catalog, limit=1)
     want = defaultdict(list)
     for (t, r, f, q), vs in newest.items():
-        want[f].append("\t".join(x for x in [t, r, q, vs[0][1] or ""] if x is not None))
+        want[f].append("\t".join([t, r, q or "", vs[0][1] or ""]))
+    assert all(line.count("\t") >= 3 for lines in want.values() for line in lines)
     got = sj.export_table_by_family(spark, d, base=scratch + "/x")
     assert sorted(tuple(r) for r in got.collect()) == sorted((f, line) for f, ls in want.items() for line in ls)
     for fam, lines in want.items():

@@ -84,7 +84,7 @@ def test_running_counts_across_restart(spark, tables, scratch, capsys):
 
     from cellar.streaming.runner import latest_snapshot
 
-    keys = {r.key: r["count"] for r in latest_snapshot(spark, scratch + "/k").collect()}
+    keys = {r.key: r["count"] for r in latest_snapshot(spark, scratch + "/k", "key string, count long").collect()}
     assert keys == dict(Counter(r["key"] for r in rows))
     assert sum(keys.values()) == len(rows)
     cams = {r.camera: r["count"] for r in counts.current_camera_counts(spark, scratch + "/c").collect()}
