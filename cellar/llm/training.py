@@ -47,7 +47,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[bytes], np.ndarray], obje
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     ordered = sample.withColumn("text", F.col("text").cast("binary")).coalesce(1).sortWithinPartitions("doc_id", "text")
-    return pickle.loads(ordered.mapInArrow(task, "model binary").first()[0])
+    made = ordered.mapInArrow(task, "model binary").first()  # none where there was no task for want of rows
+    return pickle.loads(made[0]) if made else fit([], np.zeros(0, dtype=np.int64))
 
 
 def count_features(
