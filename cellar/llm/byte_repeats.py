@@ -40,6 +40,7 @@ REPEAT_BYTES = 50
 SEED_BYTES = 16
 REPEATED, HELD_EARLIER = 0, 1
 _MOST_WINDOWS = 64  # in one string, so that an answer is one bit each
+_COLLECTION_STRINGS = 1 << 14  # indexed together; more if they share a minimizer
 
 
 class Strings(NamedTuple):
@@ -81,46 +82,61 @@ def minimizer_strings(texts: list[bytes], length: int = REPEAT_BYTES) -> Strings
     inside = starts < last[text]
     ends = np.minimum(np.append(starts[1:], len(data)), last[text])
     starts, ends, text = starts[inside], ends[inside], text[inside]
-    parts = -(-(ends - starts) // _MOST_WINDOWS)
-    step = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * _MOST_WINDOWS
+    # Only periodic text has longer stretches than one minimizer reaches; an index takes as many rounds as its longest string.
+    most = min(length - SEED_BYTES + 1, _MOST_WINDOWS)
+    parts = -(-(ends - starts) // most)
+    step = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * most
     begin = np.repeat(starts, parts) + step
-    windows = np.minimum(np.repeat(ends, parts) - begin, _MOST_WINDOWS)
+    windows = np.minimum(np.repeat(ends, parts) - begin, most)
     return Strings(data, begin, windows, mix(least[begin] + np.uint64(1)), np.repeat(text, parts), text_starts)
 
 
+def collection_bounds(keys: np.ndarray, size: int = _COLLECTION_STRINGS) -> np.ndarray:
+    """Where to cut ascending ``keys`` into runs of about ``size``, never between equal ones."""
+    bounds = np.unique(np.searchsorted(keys, keys[size::size]))
+    return bounds[bounds > 0]
+
+
 class _Repeats:
     """What a block asks about its strings, for one length of repeats."""
 
     def __init__(self, length: int, buckets: int) -> None:
         self.length, self.buckets = length, buckets
 
+    def cut_up(self, block: pa.Table) -> list[tuple[int, list[bytes], Strings]]:
+        return [(first, part, minimizer_strings(part, self.length)) for first, part in slices(block_texts(block)[1])]
+
     def ask_minimizers(self, block: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:
-        ids, texts = block_texts(block)
+        return self.minimizers(block_texts(block)[0], self.cut_up(block))
+
+    def minimizers(self, ids: np.ndarray, cuts: list[tuple[int, list[bytes], Strings]]) -> tuple[np.ndarray, np.ndarray]:
+        """The block's minimizers, and whether several of its documents have each."""
         found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for first, part in slices(texts):
-            strings = minimizer_strings(part, self.length)
+        for first, _, strings in cuts:
             found.append(strings.keys)
             owner.append(ids[first + strings.texts])
         keys, low, high = lowest_and_highest(np.concatenate(found), np.concatenate(owner))
         return keys, (low != high).astype(np.uint8)
 
-    def candidates(self, block: pa.Table, answers: dict) -> Iterator[tuple[int, list[bytes], Strings, np.ndarray]]:
+    def candidates(self, block: pa.Table, answers: dict) -> list[tuple[int, list[bytes], Strings, np.ndarray]]:
         """By slice: the strings whose minimizer recurs, and a hash of each."""
-        minimizers, _ = self.ask_minimizers(block, {})
+        cuts = self.cut_up(block)
+        minimizers, _ = self.minimizers(block_texts(block)[0], cuts)
         recurring = yes_or_no(answers.get(REPEATED), minimizers, self.buckets)
-        for first, part in slices(block_texts(block)[1]):
-            s = minimizer_strings(part, self.length)
+        out = []
+        for first, part, s in cuts:
             kept = np.flatnonzero(recurring[np.searchsorted(minimizers, s.keys)]) if len(s.keys) else s.texts
             s = Strings(s.data, s.starts[kept], s.windows[kept], s.keys[kept], s.texts[kept], s.text_starts)
-            yield first, part, s, hash_spans(s.data, s.starts, s.starts + s.windows + self.length - 1)
+            out.append((first, part, s, hash_spans(s.data, s.starts, s.starts + s.windows + self.length - 1)))
+        return out
 
-    def distinct(self, block: pa.Table, answers: dict, with_bytes: bool):
+    def distinct(self, block: pa.Table, candidates: list[tuple[int, list[bytes], Strings, np.ndarray]], with_bytes: bool):
         """The block's different strings by key: keys, hashes, smallest ids and, if wanted, the bytes."""
         ids, _ = block_texts(block)
         keys, hashes, owner, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
         sizes, data, before = [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)], 0
         spans.append(np.zeros(0, np.int64))
-        for first, _, s, hashed in self.candidates(block, answers):
+        for first, _, s, hashed in candidates:
             keys.append(s.keys)
             hashes.append(hashed)
             owner.append(ids[first + s.texts])
@@ -137,7 +153,7 @@ class _Repeats:
         return keys[one], hashes[one], owner[one], np.concatenate(data), np.concatenate(spans)[one], np.concatenate(sizes)[one]
 
     def ask_strings(self, block: pa.Table, answers: dict):
-        keys, _, lowest, data, starts, sizes = self.distinct(block, answers, True)
+        keys, _, lowest, data, starts, sizes = self.distinct(block, self.candidates(block, answers), True)
 
         def pack(lo: int, hi: int) -> bytes:
             text = data[ranges(starts[lo:hi], sizes[lo:hi])]
@@ -155,10 +171,17 @@ class _Repeats:
         _, one, copy_of = np.unique(hash_spans(data, starts, starts + sizes), return_index=True, return_inverse=True)
         lowest = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(lowest, copy_of, ids)
-        earliest = self.earliest_holders(data, starts[one], sizes[one], lowest)
+        minimizers = np.concatenate([np.frombuffer(k, np.uint64) for k in keys])[one]
+        order = np.argsort(minimizers, kind="stable")
+        earliest = np.empty((int(sizes.max()) - self.length + 1, len(one)), dtype=np.int64)
+        for own in np.split(order, collection_bounds(minimizers[order])):
+            data_of = data[ranges(starts[one[own]], sizes[one[own]])]
+            found = self.earliest_holders(data_of, np.cumsum(sizes[one[own]]) - sizes[one[own]], sizes[one[own]], lowest[own])
+            earliest[: len(found), own] = found
         bits = np.zeros(len(ids), dtype=np.uint64)
-        for k in range(earliest.shape[0]):
-            bits |= (earliest[k, copy_of] < ids).astype(np.uint64) << np.uint64(k)
+        windows = sizes - self.length + 1
+        for k in range(len(earliest)):
+            bits |= ((earliest[k, copy_of] < ids) & (k < windows)).astype(np.uint64) << np.uint64(k)
         return [planes(part) for part in np.split(bits, np.cumsum(counts)[:-1])]
 
     def earliest_holders(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -180,10 +203,11 @@ class _Repeats:
     def removed_bytes(self, block: pa.Table, answers: dict) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
         """By slice: which bytes of its joined texts go."""
         ids, _ = block_texts(block)
-        keys, hashes, lowest, *_ = self.distinct(block, answers, False)
+        candidates = self.candidates(block, answers)
+        keys, hashes, lowest, *_ = self.distinct(block, candidates, False)
         bits, names = numbers(answers.get(HELD_EARLIER), np.uint64), combine(keys, hashes)
         order = np.argsort(names)
-        for first, part, s, hashed in self.candidates(block, answers):
+        for first, part, s, hashed in candidates:
             gone = np.zeros(len(s.data) + 1, dtype=np.int32)
             if len(s.starts):
                 mine = order[np.searchsorted(names[order], combine(s.keys, hashed))]

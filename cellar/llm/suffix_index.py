@@ -18,39 +18,55 @@ def collection_index(strings: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     prefixes are one longer than the shortest between the suffixes it extends.
     All arrays are read and written in order, once a round.
     """
-    count = len(starts)
+    count, total = len(starts), int(lengths.sum()) + len(starts)
     symbols = strings + np.uint8(1)
     rest = lengths.astype(np.int64)
     at = owner = np.arange(count)  # where each string's latest suffix stands, ascending
     transform = _next_symbols(symbols, starts, rest, owner)
     common = np.zeros(count, dtype=np.uint8)
+    # Symbol, position and a mark for the latest suffixes in one number: sorting them is far
+    # cheaper than a stable sort of positions by symbol.
+    width, kind = (24, np.uint32) if total < 1 << 23 else (56, np.uint64)
+    places = np.arange(total, dtype=kind) << kind(1)
+    symbol_starts = np.arange(1, 256, dtype=kind) << kind(width)
+    position = lambda entries: ((entries & kind((1 << width) - 1)) >> kind(1)).astype(np.int64)
     while True:
         going = transform[at] != END
         at, owner = at[going], owner[going]
         if not len(at):
             return transform, common
-        latest = np.zeros(len(transform), dtype=bool)
-        latest[at] = True
-        amounts = np.bincount(transform, minlength=256)
-        order = np.argsort(transform, kind="stable")[amounts[END] :]  # which suffix each suffix extends
-        new = latest.take(order)
-        fresh = np.flatnonzero(new)
-        new[1:] |= new[:-1].copy()
-        touched = np.flatnonzero(new)  # the new suffixes and those right after one
-        firsts = np.cumsum(amounts[1:]) - amounts[1:]  # a symbol's first suffix shares nothing with the one before
-        inside = touched[~np.isin(touched, firsts)]
-        shared = 1 + _least_between(common, order[inside - 1] + 1, order[inside] + 1)
+        order = (transform.astype(kind) << kind(width)) | places[: len(transform)]
+        order[at] |= kind(1)
+        order.sort()
+        firsts = np.searchsorted(order, symbol_starts)
+        order, firsts = order[firsts[0] :], firsts - firsts[0]  # which suffix each suffix extends
+        fresh = np.flatnonzero((order & kind(1)).astype(bool))
+        touched = np.stack([fresh, fresh + 1], 1).ravel()  # the new suffixes and those right after one
+        touched = touched[touched < len(order)]
+        leads = np.zeros(len(order) + 1, dtype=bool)
+        leads[firsts] = True  # a symbol's first suffix shares nothing with the one before
+        inside = touched[~leads[touched]]
+        shared = 1 + _least_between(common, position(order[inside - 1]) + 1, position(order[inside]) + 1)
 
         owner = owner[np.argsort(transform[at], kind="stable")]
         rest[owner] -= 1
         at = count + fresh
-        before = at - np.arange(len(at))
-        transform = np.insert(transform, before, _next_symbols(symbols, starts, rest, owner))
-        common = np.insert(common, before, 0)
+        old = np.ones(len(transform) + len(at), dtype=bool)
+        old[at] = False
+        transform = _spread(transform, old)
+        transform[at] = _next_symbols(symbols, starts, rest, owner)
+        common = _spread(common, old)
         common[count + touched] = 0
         common[count + inside] = shared
 
 
+def _spread(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` in the marked places, zeros in the others."""
+    out = np.zeros(len(places), dtype=values.dtype)
+    out[places] = values
+    return out
+
+
 def _next_symbols(symbols: np.ndarray, starts: np.ndarray, rest: np.ndarray, owner: np.ndarray) -> np.ndarray:
     left = rest[owner]
     return np.where(left > 0, symbols[starts[owner] + np.maximum(left, 1) - 1], END).astype(np.uint8)

@@ -105,6 +105,14 @@ def test_repeated_bytes(docs, nothing, rows):
     assert byte_repeats.remove_repeated_bytes(nothing).count() == 0
 
 
+def test_collections_keep_equal_minimizers_together():
+    keys = np.repeat(np.arange(6), [9, 1, 1, 7, 2, 3])
+    parts = np.split(keys, byte_repeats.collection_bounds(keys, 3))
+    assert all(len(p) for p in parts) and len(parts) == 5
+    assert sum(len(set(p.tolist())) for p in parts) == 6
+    assert len(byte_repeats.collection_bounds(keys[:0], 3)) == 0
+
+
 def test_collection_index_sorts_all_suffixes():
     rng = np.random.default_rng(5)
     for _ in range(50):
