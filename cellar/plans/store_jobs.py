@@ -210,17 +210,16 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_cell_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Rewrite the write log as its visible state in a new store generation.
+    """Rewrite the write log as its visible state, and return that.
 
-    The log is loaded into a store folder, compacted, and the compacted
-    generation's cells read back; it becomes current only once completely
-    written.  (Each row's newest delete marker is kept beside the cells.)
+    The log is loaded into a store folder and compacted there; readers go on
+    with the log until the compacted table is completely written.
     """
     root = store_root or new_run_dir(spark, "compact_cell_store") + "/store"
     store.write_catalog(catalog(spark, tables_dir), root)
     store.append_mutations(spark, mutations(spark, tables_dir), root)
     store.compact(spark, root)
-    return store.read_mutations(spark, root).where(F.col("op") == "put").select(*cells.CELL_OUT)
+    return store.read_compacted(spark, root).select(*cells.CELL_OUT)
 
 
 def table_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,16 +60,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory())
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -2,40 +2,42 @@
 
 Layout under the store root::
 
-    ddl/                     table requests (create, drop, exists, list), appended
-    catalog/                 table_name, families, max_versions (when no ddl/ log)
-    gen=<id>/log/commit=<c>/ the write log of one generation (mutation schema),
-                             one folder per committed write
-    gen=<id>/absorbed/       the previous generation's commits a compaction took in
-    generations/             one row per completed generation: gen, created_at
-
-Writers append to the current generation's log.  Compaction writes the
-visible state as a new generation and only then records it in
-``generations``; until that append commits, readers keep using the old one,
-so a failed compaction never exposes a partial table.
+    ddl/                    table requests (create, drop, exists, list), appended
+    catalog/                table_name, families, max_versions (when no ddl/ log)
+    log/commit=<c>/         the write log, one folder for each write
+    commits/<c>/            one row naming a write, added once it is complete
+    compacted/<id>/cells/   the visible state that a compaction found
+    compacted/<id>/deletes/ each row's newest delete
+    compacted/<id>/commits/ all writes that went into it
+    compactions/<id>/       one row naming a compaction, added once it is complete
+
+A read takes the newest complete compaction and every complete write that did
+not go into it.  Writers never need to know about compactions, however long
+they take, and a failed write or compaction is never seen.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellar.operators.catalog import catalog_from_ddl, ddl_results
 from cellar.operators.cells import accepted, cell_versions
-from cellar.session import list_folders, path_exists
+from cellar.session import path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
 
-FIRST_GENERATION = "00000000000000000000"
 DDL_SCHEMA = (
     "ddl_id bigint, action string, table_name string, families array<string>, "
     "max_versions int, requested_at timestamp"
 )
 
 
-def _now_generation() -> str:
-    return f"{time.time_ns():020d}"
+def _new_name() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def run_ddl(
@@ -99,21 +101,15 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/catalog")
 
 
-def _generations(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/generations"):
-        return None
-    return spark.read.parquet(f"{root}/generations")
+def _record(spark: SparkSession, folder: str, name: str) -> None:
+    # In a folder of its own: jobs that append to one folder at once can undo each other's files.
+    spark.range(0, 1, 1, 1).select(F.lit(name).alias("name")).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def current_generation(spark: SparkSession, root: str) -> str:
-    """The newest completed generation (the first one when none is recorded)."""
-    gens = _generations(spark, root)
-    latest = None if gens is None else gens.agg(F.max("gen")).first()[0]
-    return latest or FIRST_GENERATION
-
-
-def log_path(spark: SparkSession, root: str) -> str:
-    return f"{root}/gen={current_generation(spark, root)}/log"
+def _recorded(spark: SparkSession, folder: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "name string")
+    return spark.read.schema("name string").option("recursiveFileLookup", "true").parquet(folder)
 
 
 def _as_log(mutations: DataFrame) -> DataFrame:
@@ -124,128 +120,80 @@ def _as_log(mutations: DataFrame) -> DataFrame:
 
 
 def append_mutations(spark: SparkSession, mutations: DataFrame, root: str) -> str:
-    """Append mutations (mutation schema) to the current log in one write.
-
-    Returns the commit name; each write lands in its own commit folder.
-    """
-    commit = f"w{_now_generation()}"
-    _as_log(mutations).write.mode("errorifexists").parquet(f"{log_path(spark, root)}/commit={commit}")
+    """Append mutations (mutation schema) to the log in one write; returns the write's name."""
+    commit = f"w{_new_name()}"
+    write_commit(spark, mutations, root, commit)
     return commit
 
 
 def write_commit(spark: SparkSession, mutations: DataFrame, root: str, commit: str) -> None:
-    """Write mutations as the named commit, replacing an earlier attempt of it.
+    """Write mutations under the given name, replacing an earlier attempt.
 
-    Streaming jobs name commits after their micro-batch, so a batch that is
+    Streaming jobs name writes after their micro-batch, so a batch that is
     replayed after a failure rewrites the same folder instead of adding
     rows twice.
     """
-    _as_log(mutations).write.mode("overwrite").parquet(f"{log_path(spark, root)}/commit={commit}")
-
+    _as_log(mutations).write.mode("overwrite").parquet(f"{root}/log/commit={commit}")
+    _record(spark, f"{root}/commits", commit)
 
-def _complete_commits(spark: SparkSession, log_dir: str) -> list[str]:
-    # A commit folder counts once its write job has committed (success marker).
-    return [
-        name
-        for name in list_folders(spark, log_dir)
-        if name.startswith("commit=") and path_exists(spark, f"{log_dir}/{name}/_SUCCESS")
-    ]
 
+def _newest_compaction(spark: SparkSession, root: str) -> str | None:
+    name = _recorded(spark, f"{root}/compactions").agg(F.max("name")).first()[0]
+    return name and f"{root}/compacted/{name}"
 
-def _commit_folders(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    """The commit folders a read must cover, and the current generation's own.
 
-    Besides the current generation, a read covers the commits that writers
-    put into the previous generation while the compaction that replaced it
-    was running (those it did not absorb).
-    """
-    gen = current_generation(spark, root)
-    own_dir = f"{root}/gen={gen}/log"
-    own = [f"{own_dir}/{c}" for c in _complete_commits(spark, own_dir)]
-    stragglers: list[str] = []
-    manifest = f"{root}/gen={gen}/absorbed"
-    if path_exists(spark, manifest):
-        absorbed = spark.read.parquet(manifest).collect()
-        if absorbed:
-            previous = absorbed[0]["from_gen"]
-            taken = {r["commit"] for r in absorbed}
-            prev_dir = f"{root}/gen={previous}/log"
-            stragglers = [f"{prev_dir}/{c}" for c in _complete_commits(spark, prev_dir) if c not in taken]
-    return own + stragglers, own
+def _current_log(spark: SparkSession, root: str, commits: DataFrame) -> DataFrame:
+    """The newest compaction and those of ``commits`` that did not go into it."""
+    compaction = _newest_compaction(spark, root)
+    mutations = spark.createDataFrame([], MUTATION_SCHEMA)
+    seen = commits.select("name", F.lit(0).alias("compacted"))
+    if compaction:
+        mutations = spark.read.schema(MUTATION_SCHEMA).parquet(f"{compaction}/cells", f"{compaction}/deletes")
+        seen = seen.union(spark.read.parquet(f"{compaction}/commits").select("name", F.lit(1)))
+    if path_exists(spark, f"{root}/log"):
+        # The names choose partitions of the log: Spark reads no file of the others.
+        waiting = seen.groupBy("name").agg(F.max("compacted").alias("compacted")).where("compacted = 0")
+        log = spark.read.schema(T.StructType([*MUTATION_SCHEMA, T.StructField("commit", T.StringType())])).parquet(f"{root}/log")
+        rest = log.join(waiting, F.col("commit") == F.col("name"), "left_semi")
+        mutations = mutations.union(rest.drop("commit"))
+    return mutations
 
 
 def read_mutations(spark: SparkSession, root: str) -> DataFrame:
-    """The store's log: every committed write of the current generation (and
-    any write that reached the previous one during the last compaction)."""
-    paths, _ = _commit_folders(spark, root)
-    if not paths:
-        return spark.createDataFrame([], MUTATION_SCHEMA)
-    log = spark.read.schema(MUTATION_SCHEMA).parquet(*paths)
-    return log.select(*[f.name for f in MUTATION_SCHEMA.fields])
+    """The store's log: its newest compaction and all complete writes since."""
+    return _current_log(spark, root, _recorded(spark, f"{root}/commits"))
+
+
+def read_compacted(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of the newest compaction (mutation schema)."""
+    compaction = _newest_compaction(spark, root)
+    return spark.read.parquet(f"{compaction}/cells") if compaction else spark.createDataFrame([], MUTATION_SCHEMA)
 
 
 def compact(spark: SparkSession, root: str) -> str:
-    """Rewrite the current log as its visible state; returns the new generation.
-
-    Deleted, hidden and surplus versions are dropped; each kept version
-    stays a put with its version, value and winning mutation id, and each
-    row keeps only its newest delete marker (so late, older puts stay
-    hidden and reads equal reads of the full log, now and later).  The new
-    generation records which commits it absorbed and becomes current only
-    after it is completely written.  Writes that still land in the old
-    generation meanwhile stay readable (see :func:`read_mutations`) and are
-    absorbed by the next compaction.
+    """Rewrite the log as its visible state; returns the folder of the compaction.
+
+    Deleted, hidden and surplus versions are dropped; each kept version stays
+    a put with its version, value and winning mutation id.  Each row's newest
+    delete is kept beside the cells: a put that arrives late with an older
+    version must remain hidden, exactly as it would be in the full log.
     """
-    old_gen = current_generation(spark, root)
-    paths, own = _commit_folders(spark, root)
-    catalog = read_catalog(spark, root)
-    log = (
-        spark.read.schema(MUTATION_SCHEMA).parquet(*paths)
-        if paths
-        else spark.createDataFrame([], MUTATION_SCHEMA)
-    )
-    cells_kept = cell_versions(log, catalog).select(
-        "mutation_id",
-        "table_name",
-        "row_key",
-        "family",
-        "qualifier",
-        "version",
-        F.lit("put").alias("op"),
-        "value",
-    )
-    # Each row's newest delete stays: a put that arrives late with an older
-    # version must remain hidden, exactly as it would be in the full log.
-    markers = (
+    # The names are listed before the log is, so the files of all of them are there.
+    commits = _recorded(spark, f"{root}/commits")
+    log, catalog = _current_log(spark, root, commits), read_catalog(spark, root)
+    puts = cell_versions(log, catalog).withColumn("op", F.lit("put"))
+    deletes = (
         accepted(log, catalog)
         .where(F.col("op") == "delete")
-        .groupBy("table_name", "row_key")
-        .agg(F.max(F.struct("version", "mutation_id")).alias("_d"))
-        .select(
-            F.col("_d.mutation_id").alias("mutation_id"),
-            "table_name",
-            "row_key",
-            F.lit(None).cast("string").alias("family"),
-            F.lit(None).cast("string").alias("qualifier"),
-            F.col("_d.version").alias("version"),
-            F.lit("delete").alias("op"),
-            F.lit(None).cast("string").alias("value"),
-        )
-    )
-    # A compaction rewrites everything anyway, so it also range-partitions by
-    # key: each file then covers its own key range and point reads skip files.
-    kept = (
-        cells_kept.unionByName(markers)
-        .repartitionByRange("table_name", "row_key")
-        .sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
+        .groupBy("table_name", "row_key", "op")
+        .agg(F.max(F.struct("version", "mutation_id")).alias("newest"))
+        .select("table_name", "row_key", "op", "newest.*", *(F.lit(None).alias(c) for c in ("family", "qualifier", "value")))
     )
-    gen = _now_generation()
-    kept.write.mode("errorifexists").parquet(f"{root}/gen={gen}/log/commit=compacted")
-    absorbed = [(old_gen, p.rsplit("/", 1)[1]) for p in own]
-    spark.createDataFrame(absorbed, "from_gen string, commit string").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(f"{root}/gen={gen}/absorbed")
-    spark.createDataFrame([(gen,)], "gen string").withColumn(
-        "created_at", F.current_timestamp()
-    ).write.mode("append").parquet(f"{root}/generations")
-    return gen
+    name = _new_name()
+    folder = f"{root}/compacted/{name}"
+    for part, rows in (("cells", puts), ("deletes", deletes)):
+        # Each file covers its own range of keys, so point reads skip files.
+        _as_log(rows.repartitionByRange("table_name", "row_key")).write.parquet(f"{folder}/{part}")
+    commits.distinct().write.parquet(f"{folder}/commits")
+    _record(spark, f"{root}/compactions", name)
+    return folder

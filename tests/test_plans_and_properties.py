@@ -8,7 +8,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import brute
 from cellar.operators import cells
@@ -89,22 +93,35 @@ def test_appending_a_batch_twice_changes_nothing(spark, tables, scratch):
     assert compacted == once
 
 
-def test_compaction_keeps_writes_that_race_it(spark, tables, scratch):
+def test_a_write_that_spans_two_compactions_is_read(spark, tables, scratch):
     d = tables("odd")
     root = scratch + "/store"
     log = sj.mutations(spark, d)
-    first, second = log.where("mutation_id % 2 = 0"), log.where("mutation_id % 2 = 1")
+    parts = [log.where(F.col("mutation_id") % 3 == i) for i in range(3)]
     store.write_catalog(sj.catalog(spark, d), root)
-    store.append_mutations(spark, first, root)
-    old_log = store.log_path(spark, root)
+    read = lambda: brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root)))
+    expect = lambda *some: brute.collected(cells.cell_versions(reduce(DataFrame.union, some), sj.catalog(spark, d)))
+    store.append_mutations(spark, parts[0], root)
+    # A slow write: its first files are there, but it is not complete.
+    parts[1].limit(5).write.parquet(f"{root}/log/commit=slow")
+    store.compact(spark, root)
+    assert read() == expect(parts[0])
+    store.append_mutations(spark, parts[2], root)
+    store.compact(spark, root)
+    store.write_commit(spark, parts[1], root, "slow")
+    assert read() == expect(*parts)
     store.compact(spark, root)
-    # A writer that resolved the old generation before the switch lands there.
-    second.write.parquet(f"{old_log}/commit=late")
-    want = brute.collected(cells.cell_versions(log, sj.catalog(spark, d)))
-    assert brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root))) == want
+    assert read() == expect(*parts)
+
+
+def test_reads_skip_compacted_writes(spark, tables, scratch):
+    d = tables("odd")
+    root = scratch + "/store"
+    store.write_catalog(sj.catalog(spark, d), root)
+    store.append_mutations(spark, sj.mutations(spark, d), root)
     store.compact(spark, root)
-    store.append_mutations(spark, second.limit(0), root)
-    assert brute.collected(cells.cell_versions(store.read_mutations(spark, root), store.read_catalog(spark, root))) == want
+    assert "dynamicpruning" in _plan(store.read_mutations(spark, root))
+    assert {r.op for r in store.read_compacted(spark, root).select("op").distinct().collect()} == {"put"}
 
 
 def test_store_files_are_sorted_by_row_key(spark, tables, scratch):
@@ -116,8 +133,7 @@ def test_store_files_are_sorted_by_row_key(spark, tables, scratch):
     root = scratch + "/store"
     store.write_catalog(sj.catalog(spark, d), root)
     store.append_mutations(spark, sj.mutations(spark, d), root)
-    gen = store.compact(spark, root)
-    files = sorted(glob.glob(f"{root}/gen={gen}/log/commit=compacted/*.parquet"))
+    files = sorted(glob.glob(f"{store.compact(spark, root)}/cells/*.parquet"))
     ranges = []
     for f in files:
         keys = [(t, r) for t, r in zip(*pq.read_table(f, columns=["table_name", "row_key"]).to_pydict().values())]
