@@ -314,7 +314,7 @@ def delete_rows(spark: SparkSession, tables_dir: str, table: str = "device_state
     """
     root = store_root or new_run_dir(spark, "delete_rows") + "/store"
     store.write_catalog(catalog(spark, tables_dir), root)
-    store.append_mutations(spark, mutations(spark, tables_dir), root)
+    store.append_mutations(spark, mutations(spark, tables_dir).where(F.col("table_name") == table), root)
     keys = _requested_keys(spark, tables_dir, table)
     store.append_mutations(spark, cells.row_delete_mutations(keys, table, DELETE_AT, _write_clock_micros()), root)
     after = cells.newest_cells(store.read_mutations(spark, root), store.read_catalog(spark, root), tables=[table])
