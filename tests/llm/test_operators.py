@@ -261,6 +261,29 @@ def test_licence_scan(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_customary_licence_notices_anywhere_in_a_line(spark):
+    gnu = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+        "License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    )
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    # Names and years are made up for the test.
+    made = [
+        (1, "Licensed under the MIT License.", "MIT"),
+        (2, "This project is licensed under the MIT License.", "MIT"),
+        (3, "Copyright 2024 Acme. All rights reserved. Released under the MIT License.", "MIT"),
+        (4, gnu.format(2), "GPL-2.0"),
+        (5, gnu.format(3), "GPL-3.0"),
+        (6, gnu.format(9), "GPL"),
+        (7, "Copyright Acme. " + grant, "BSD"),
+        (8, "Acme tools\n\nMIT License\n", "MIT"),
+        (9, "Yesterday we read about the MIT License and its history.", None),
+        (10, "// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ]
+    frame = spark.createDataFrame([r[:2] for r in made], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in licenses.scan_licenses(frame).collect()} == {r[0]: r[2] for r in made}
+
+
 def test_digest_of_kept_words(spark, tables):
     got = passages.passage_deduplication(spark, tables("odd")).where("n_words = 0").first()
     assert got is None or got.kept_sha256 == hashlib.sha256(b"").hexdigest()
