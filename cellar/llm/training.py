@@ -35,6 +35,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[bytes], np.ndarray], obje
     """Run ``fit(texts, labels)`` in one executor task and return what it made.
 
     For samples with a fixed bound only: all their texts meet in the task.
+    The rows are found by as many tasks as their source has, and only then moved.
     Rows are put in id order first, so reruns give the same model.
     """
 
@@ -46,7 +47,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[bytes], np.ndarray], obje
         model = fit(texts, np.array(labels, dtype=np.int64))
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    ordered = sample.withColumn("text", F.col("text").cast("binary")).coalesce(1).sortWithinPartitions("doc_id", "text")
+    ordered = sample.withColumn("text", F.col("text").cast("binary")).repartition(1).sortWithinPartitions("doc_id", "text")
     made = ordered.mapInArrow(task, "model binary").first()  # none where there was no task for want of rows
     return pickle.loads(made[0]) if made else fit([], np.zeros(0, dtype=np.int64))
 

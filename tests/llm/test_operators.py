@@ -16,10 +16,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cellar.llm import arrays, byte_repeats, language_model, licenses, mixing, packing, passages, quality_rules, simhash
-from cellar.llm import fingerprints, subword_classifier, suffix_index
+from cellar.llm import fingerprints, subword_classifier, suffix_index, training
 from cellar.llm.tokens import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block string"
@@ -199,6 +200,12 @@ def test_text_statistics_and_classifiers(spark, docs, nothing, rows):
     assert quality_rules.judge_quality(nothing, model).count() == 0
 
 
+def test_sampled_rows_are_read_by_many_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    sample = spark.range(8, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), task("id").alias("label"))
+    assert training.fit_in_task(sample, lambda texts, labels: (len(texts), len(set(labels.tolist())))) == (8, 4)
+
+
 def test_duplicate_lines_and_symbols():
     got = quality_rules.text_statistics([b"a\nb\na\n\n\n a\na", b"#$x <|>\n&", b""])
     assert got["n_dup_lines"].tolist() == [2, 0, 0] and got["n_symbols"].tolist() == [0, 6, 0]
