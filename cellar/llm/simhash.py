@@ -18,7 +18,8 @@ pairs:
 
 Defined results: null and blank texts have fingerprint zero and link like any
 other; repeated rows share their fingerprint and component; a null id counts
-as larger than all others and belongs to its group's component.
+as larger than all others and belongs to its group's component.  Only texts
+make groups: rows whose ids are equal or null stay apart if their texts differ.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 SEGMENT_BITS = 4
 MAX_BITS = 2
-_NO_ID = (1 << 63) - 1
 
 
 def fingerprint_text(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -107,32 +107,42 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return entries.join(first.select("entry", "low"), "entry").select(F.col("node").alias("a"), F.col("low").alias("b")).where("a <> b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, text_hash, simhash, component`` of every row; a component is named by one of its fingerprints."""
+    work_root(docs.sparkSession)
+    hashed = docs.select("doc_id", "text", _text_hash().alias("text_hash"))
+    marked = add_fingerprints(hashed, shingle_words).select("doc_id", "text_hash", "simhash").checkpoint()
+    prints = marked.select("simhash", F.col("simhash").alias("node")).distinct().checkpoint()
+    components = smallest_reachable(link_fingerprints(prints)).withColumnRenamed("node", "simhash")
+    return marked.join(components, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, simhash, component_id`` of every row of ``docs(doc_id, text)``."""
-    work_root(docs.sparkSession)
-    marked = add_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash").checkpoint()
-    node = F.coalesce("doc_id", F.lit(_NO_ID))
-    prints = marked.groupBy("simhash").agg(F.min(node).alias("node")).checkpoint()
-    # Repeated ids can give different fingerprints the same node: they are then one component.
-    components = smallest_reachable(link_fingerprints(prints))
-    named = prints.join(components, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "simhash").select(
-        "doc_id", "simhash", F.nullif("component_id", F.lit(_NO_ID)).alias("component_id")
-    )
+    rows = _grouped(docs, shingle_words)
+    least = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "component").select("doc_id", "simhash", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, a row with its smallest id.
 
-    Where that id is on several rows, the one with the smallest text hash stays.
+    Where that id is on several rows of the group, the one with the smallest text hash stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words).where("doc_id <=> component_id")
-    chosen = groups.groupBy(F.col("component_id").alias("_id")).agg(F.count("*").alias("_rows"))
-    rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
+    alike = _grouped(docs, shingle_words).groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "rows")).alias("first")
+    chosen = alike.groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), F.col("first.rows").alias("_rows")
+    )
+    rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")))
     alone = rows.where("_rows = 1").select(*docs.columns)
-    first = rows.where("_rows > 1").withColumn("_order", F.xxhash64(F.coalesce("text", F.lit(""))))
-    best = Window.partitionBy("doc_id").orderBy("_order")
-    return alone.union(first.withColumn("_at", F.row_number().over(best)).where("_at = 1").select(*docs.columns))
+    same = Window.partitionBy("_id", "_hash").orderBy("_hash")
+    repeated = rows.where("_rows > 1").withColumn("_at", F.row_number().over(same))
+    return alone.union(repeated.where("_at = 1").select(*docs.columns))
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,6 +147,17 @@ def test_near_duplicate_groups(docs, nothing, rows):
     assert simhash.one_of_each_group(nothing).count() == 0
 
 
+def test_equal_and_null_ids_do_not_join_different_texts(spark):
+    different = [" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(6)]
+    ids = [None, None, 7, 7, 5, None]
+    made = [*zip(ids, different, strict=True), (9, different[0]), (None, different[5]), (7, different[4])]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    kept = [(9, different[0]), *zip(ids[1:], different[1:], strict=True)]
+    assert Counter(map(tuple, simhash.one_of_each_group(frame).collect())) == Counter(kept)
+    groups = Counter((r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(frame).collect())
+    assert groups == Counter([(None, 9), (None, None), (7, 7), (7, 7), (5, 5), (None, None), (9, 9), (None, None), (7, 5)])
+
+
 def test_chains_of_neighbours_are_one_group(spark):
     prints = [sum(3 << 2 * k for k in range(n)) for n in range(12)] + [0xFFFF << 40]
     made = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "simhash long, node long")
