@@ -9,8 +9,9 @@ pairs:
    differing bits.
 2. Range-join on the grid of count vectors: each vector enters its own cell
    and the cells one step away, so vectors within distance two share a cell.
-   Cells with one fingerprint are dropped.
-3. Verify the rest exactly: within a cell, each fingerprint is registered
+   This only rules out fingerprints that are alone in all their cells; it
+   links none.
+3. Link the rest exactly, whatever their cells: each fingerprint is registered
    under itself and its 64 one-bit neighbours.  Two fingerprints differ in at
    most two bits exactly when they share such an entry, so linking every
    member of an entry to the smallest one keeps all connections with a number
