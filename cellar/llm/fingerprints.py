@@ -6,7 +6,7 @@ weight into a level and a priority; the word with the least priority, together
 with its level, is the text's sample.  Two texts draw the same sample with a
 probability equal to their generalised Jaccard similarity: the sum of the
 smaller weights over the sum of the larger ones.  The share of equal samples in
-two fingerprints estimates it, with a standard error of at most 1/16.
+two fingerprints estimates it, with a standard error of at most 1/32.
 
 Defined results: texts with the same words as often each have equal
 fingerprints; null, empty and blank texts have that of no words, all zeros.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cellar.llm.arrays import combine, mix, slices, split_words, text_column
 from cellar.llm.frames import add_columns
 
-SAMPLES = 64
+SAMPLES = 256
 _DIGITS = 4  # hexadecimal digits for each sample
 
 
@@ -89,6 +89,9 @@ def add_fingerprints(df: DataFrame, columns: Mapping[str, str], samples: int = S
 
 def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:
     """The share of equal samples in two fingerprints, 0 to 1."""
+    # Bytes are cut in constant time, characters by counting from the start.
+    both = F.struct(left.cast("binary").alias("left"), right.cast("binary").alias("right"))
     sample = lambda print_, i: print_.substr(i * _DIGITS + 1, F.lit(_DIGITS))
-    equal = F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: sample(left, i) == sample(right, i))
-    return F.size(equal) / F.lit(float(samples))
+    places = F.sequence(F.lit(0), F.lit(samples - 1))
+    equal = F.transform(F.array(both), lambda b: F.size(F.filter(places, lambda i: sample(b["left"], i) == sample(b["right"], i))))
+    return equal[0] / F.lit(float(samples))

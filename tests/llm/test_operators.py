@@ -191,6 +191,16 @@ def test_fingerprints_estimate_generalised_jaccard(docs, rows):
     assert abs(np.mean(errors)) < 0.01 and max(map(abs, errors)) < 0.3
 
 
+def test_likeness_is_close_to_the_true_similarity(docs):
+    prints = fingerprints.add_fingerprints(docs.select("text").distinct(), {"print": "text"})
+    other = prints.select(F.col("text").alias("other"), F.col("print").alias("other_print"))
+    errors = []
+    for r in prints.crossJoin(other).withColumn("like", fingerprints.likeness(F.col("print"), F.col("other_print"))).collect():
+        x, y = Counter((r.text or "").split()), Counter((r.other or "").split())
+        errors.append(r.like - ((x & y).total() / (x | y).total() if x or y else 1))
+    assert max(map(abs, errors)) < 3 / 32  # three standard errors
+
+
 def test_text_statistics_and_classifiers(spark, docs, nothing, rows):
     bad = [" ".join(w + "$%" for w in (t or "").split()) for t in texts()]
     made = [(1000 + i, t) for i, t in enumerate([t for t in texts() * 3 if t and len(t) > 40] + [t for t in bad * 3 if len(t) > 40])]
