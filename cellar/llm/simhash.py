@@ -4,18 +4,17 @@ A fingerprint sets each bit that most shingle hashes of the text set.  Two
 fingerprints with at most two differing bits are found without comparing all
 pairs:
 
-1. Embed every distinct fingerprint as its bit counts per 4-bit segment.  The
+1. Embed every distinct fingerprint as its bit counts per 2-bit segment.  The
    Manhattan distance of two such vectors is never more than the number of
    differing bits.
-2. Range-join on the grid of count vectors: each vector enters its own cell
-   and the cells one step away, so vectors within distance two share a cell.
-   This only rules out fingerprints that are alone in all their cells; it
-   links none.
-3. Link the rest exactly, whatever their cells: each fingerprint is registered
-   under itself and its 64 one-bit neighbours.  Two fingerprints differ in at
-   most two bits exactly when they share such an entry, so linking every
-   member of an entry to the smallest one keeps all connections with a number
-   of links that is linear in the group, however large.
+2. Range-join on the grid of count vectors: each fingerprint enters its own cell
+   and the cells one step away, so those within distance two share a cell.
+   Cells that only one fingerprint enters are done with.
+3. Verify exactly within the shared cells.  Two fingerprints differ in at most
+   two bits exactly when one value is within one bit of both.  So each writes
+   out itself and its one-bit neighbours, but only those that lie in a cell it
+   shares.  Linking every fingerprint that reaches a value to the smallest one
+   keeps all connections with a number of links that is linear in the group.
 
 Defined results: null and blank texts have fingerprint zero and link like any
 other; repeated rows share their fingerprint and component; a null id counts
@@ -39,8 +38,7 @@ from cellar.sources.tables import read_table
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
-SEGMENT_BITS = 4
-MAX_BITS = 2
+LOW_BITS = 0x5555555555555555  # the lower bit of each 2-bit segment
 
 
 def fingerprint_text(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -76,33 +74,38 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 
 
 def _segment_counts(bits: Column) -> Column:
-    """The set bits of each segment, as one number with four binary digits for each count."""
-    own = [(low, F.shiftrightunsigned(bits, low).bitwiseAND(F.lit(15))) for low in range(0, 64, SEGMENT_BITS)]
-    return sum((F.shiftleft(F.bit_count(bits).cast("long"), low) for low, bits in own), F.lit(0).cast("long"))
+    """How many bits are set in each 2-bit segment, in the segment's own place."""
+    low, high = bits.bitwiseAND(F.lit(LOW_BITS)), F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(LOW_BITS))
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
 def _one_step_around(counts: Column) -> Column:
-    """A grid cell and those next to it; a step out of a count's range would meet nobody."""
+    """A grid cell and those with one count higher or lower by one."""
     steps = []
-    for low in range(0, 64, SEGMENT_BITS):
-        count, one = F.shiftrightunsigned(counts, low).bitwiseAND(F.lit(15)), F.lit(1 << low).cast("long")
-        steps += [F.when(count < SEGMENT_BITS, counts + one), F.when(count > 0, counts - one)]
+    for low in range(0, 64, 2):
+        count = F.shiftrightunsigned(counts, low).bitwiseAND(F.lit(3))
+        between_0_and_1, between_1_and_2 = (F.shiftleft(F.lit(bits).cast("long"), low) for bits in (1, 3))
+        steps += [F.when(count < 2, counts.bitwiseXOR(between_0_and_1)), F.when(count > 0, counts.bitwiseXOR(between_1_and_2))]
     return F.array_compact(F.array(counts, *steps))
 
 
+def _values_in_cell(bits: Column, cell: Column) -> Column:
+    """The fingerprint itself and its one-bit neighbours, as far as they lie in ``cell``, a step away at most."""
+    low = _segment_counts(bits).bitwiseXOR(cell).bitwiseAND(F.lit(LOW_BITS))
+    flipped = F.array(bits.bitwiseXOR(low), bits.bitwiseXOR(F.shiftleft(low, 1)))
+    return F.when(low == 0, F.array(bits)).otherwise(F.filter(flipped, lambda value: _segment_counts(value) == cell))
+
+
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` joining all of ``prints(simhash, node)`` within two differing bits.
 
     ``simhash`` is unique.  The links connect exactly the fingerprints that a
     chain of such neighbours connects; they are not all the pairs.
     """
-    counted = prints.withColumn("counts", _segment_counts(F.col("simhash")))
-    placed = counted.select("simhash", "node", F.explode(_one_step_around(F.col("counts"))).alias("cell"))
+    placed = prints.select("simhash", "node", F.explode(_one_step_around(_segment_counts(F.col("simhash")))).alias("cell"))
     shared = placed.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    near = placed.join(shared.select("cell"), "cell", "left_semi").select("simhash", "node").distinct()
-    flips = [F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)]
-    entries = near.select(
-        "node", F.explode(F.array(F.col("simhash"), *(F.col("simhash").bitwiseXOR(f) for f in flips))).alias("entry")
+    entries = placed.join(shared.select("cell"), "cell", "left_semi").select(
+        "node", F.explode(_values_in_cell(F.col("simhash"), F.col("cell"))).alias("entry")
     )
     first = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     return entries.join(first.select("entry", "low"), "entry").select(F.col("node").alias("a"), F.col("low").alias("b")).where("a <> b")

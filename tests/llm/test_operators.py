@@ -315,3 +315,25 @@ def test_customary_licence_notices_anywhere_in_a_line(spark):
 def test_digest_of_kept_words(spark, tables):
     got = passages.passage_deduplication(spark, tables("odd")).where("n_words = 0").first()
     assert got is None or got.kept_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_links_connect_what_differs_in_two_bits_or_less(spark):
+    rng = random.Random(6)
+    values = [rng.getrandbits(64) for _ in range(150)] + [0, (1 << 64) - 1, 1 << 63, 3 << 62]
+    values += [v ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for v in values for _ in range(2)]
+    values += [v ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for v in values[:100]]
+    values = sorted(set(values))
+    group = {v: v for v in values}
+    for i, a in enumerate(values):
+        for b in values[:i]:
+            if (a ^ b).bit_count() <= 2 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {v: low if g == high else g for v, g in group.items()}
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    prints = spark.createDataFrame([(signed(v), i) for i, v in enumerate(values)], "simhash long, node long")
+    merged = {i: i for i in range(len(values))}
+    for a, b in simhash.link_fingerprints(prints).collect():
+        assert group[values[a]] == group[values[b]]
+        low, high = sorted((merged[a], merged[b]))
+        merged = {v: low if g == high else g for v, g in merged.items()}
+    assert merged == {i: values.index(group[v]) for i, v in enumerate(values)}
