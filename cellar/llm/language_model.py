@@ -101,13 +101,22 @@ def _relative(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     return count / np.maximum(total, 1)
 
 
+def _count_in_text(place: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each token, how often its text holds the same key."""
+    _, same, counts = np.unique(place * (text.max(initial=0) + 1) + text, return_inverse=True, return_counts=True)
+    return counts[same]
+
+
 def histogram(grams: Grams, answers: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Training tokens by context bucket and rounded estimates, with the block's own counts deleted."""
-    rest = (answers >> 1) - grams.own
-    mine = np.flatnonzero(trained[grams.text])
-    context = rest[grams.before[mine]]
+    """Training tokens by context bucket and rounded estimates, with the counts of the token's own text deleted."""
+    mine, totals = np.flatnonzero(trained[grams.text]), answers >> 1
+    own_words = _count_in_text(grams.word, grams.text)
+    opens = np.diff(grams.text, prepend=-1) != 0
+    own_contexts = np.where(opens, 1, np.roll(own_words, 1))  # a text has one end, which is also its start
+    context = (totals[grams.before] - own_contexts)[mine]
     # The shares of words are rounded as counts here: the total is not known yet.
-    pair, word = _relative(rest[grams.pair[mine]], context), rest[grams.word[mine]]
+    pair = _relative((totals[grams.pair] - _count_in_text(grams.pair, grams.text))[mine], context)
+    word = (totals[grams.word] - own_words)[mine]
     logs = np.where(word > 0, 1 + np.rint(_STEPS * np.log2(np.maximum(word, 1))), 0).astype(np.int64)
     cells, tokens = np.unique((context_bucket(context) << 20) | (_rounded(pair) << 10) | logs, return_counts=True)
     words = (answers & 1).astype(bool) & (answers > 1) & (grams.keys & np.uint64(1) == 0)
@@ -120,6 +129,8 @@ def fit_weights(cells: np.ndarray, tokens: np.ndarray, steps: int = 100) -> np.n
     Expectation-maximisation: each step shares every cell's tokens out among
     the estimates by how much each contributed, and the shares are the next weights.
     """
+    order = np.argsort(cells)  # rows come in any order, which sums of fractions depend on
+    cells, tokens = cells[order], tokens[order]
     total, words = (int(tokens[cells == kind].sum()) for kind in (_TOKENS, _WORDS))
     cells, tokens = cells[cells >= 0], tokens[cells >= 0]
     bucket, pair, word = cells >> 20, (cells >> 10) & 1023, cells & 1023
@@ -145,13 +156,11 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
 
     The model learns from the rows for which ``trained`` is true.
     """
-    marked = docs.withColumn("_trained", F.coalesce(trained, F.lit(False)))
-    rows, buckets = in_blocks(marked), key_ranges(docs)
-    flag = f"_c{len(docs.columns)}"
+    rows, buckets = in_blocks(docs, trained), key_ranges(docs)
     blocks = block_count(docs)
 
     def grams_of(block: pa.Table) -> tuple[Grams, np.ndarray]:
-        trained = block.column(flag).to_numpy()
+        trained = block.column("_marked").to_numpy()
         return block_grams(block_texts(block)[1], trained), trained
 
     def ask_counts(block: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:

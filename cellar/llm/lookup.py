@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.arrays import text_column
@@ -32,10 +32,11 @@ def block_count(df: DataFrame) -> int:
     return 3 * key_ranges(df) // 2 or 1
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
+def in_blocks(docs: DataFrame, marked: Column | None = None) -> DataFrame:
     """``docs`` with its columns as ``_c0, _c1, ...`` and ``_id``, ``_text``, ``_block`` beside them.
 
-    A null id counts as the largest, a null text as empty.
+    A null id counts as the largest, a null text as empty.  A condition on the
+    rows is kept as ``_marked``.
     """
     key = F.xxhash64(F.col("doc_id"), F.length("text"))
     return docs.select(
@@ -43,6 +44,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
         F.col("text").cast("binary").alias("_text"),
         F.pmod(key, F.lit(block_count(docs))).cast("int").alias("_block"),
+        *([] if marked is None else [F.coalesce(marked, F.lit(False)).alias("_marked")]),
     )
 
 

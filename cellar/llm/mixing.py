@@ -87,17 +87,17 @@ def choose_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
 
 def mix_sources(docs: DataFrame, weight: Column, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it; columns unchanged."""
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    narrow = sized.select("doc_id", "source", F.col("_size").alias("size"))
+    each = F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")  # apart from the columns made here, whatever their names
+    sized = docs.select(each, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    narrow = sized.drop("row")
     copies = choose_copies(narrow, source_targets(narrow, weight), seed).where("copies > 0")
     chosen = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.col("size").alias("_words"), "copies")
     same = (
         F.col("doc_id").eqNullSafe(F.col("_id"))
         & F.col("source").eqNullSafe(F.col("_of"))
-        & (F.col("_size") == F.col("_words"))
+        & (F.col("size") == F.col("_words"))
     )
-    repeated = sized.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*(f"`{c}`" for c in docs.columns))
+    return sized.join(chosen, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def repeating_weights(*weights: float) -> Column:

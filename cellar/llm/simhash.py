@@ -142,11 +142,13 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     chosen = alike.groupBy("component").agg(first).select(
         F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), F.col("first.rows").alias("_rows")
     )
-    rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")))
-    alone = rows.where("_rows = 1").select(*docs.columns)
+    each = F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")  # apart from the columns made here, whatever their names
+    hashed = docs.select(each, "doc_id", _text_hash().alias("text_hash"))
+    rows = hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    alone = rows.where("_rows = 1").select("row.*")
     same = Window.partitionBy("_id", "_hash").orderBy("_hash")
     repeated = rows.where("_rows > 1").withColumn("_at", F.row_number().over(same))
-    return alone.union(repeated.where("_at = 1").select(*docs.columns))
+    return alone.union(repeated.where("_at = 1").select("row.*"))
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -337,3 +337,26 @@ def test_links_connect_what_differs_in_two_bits_or_less(spark):
         low, high = sorted((merged[a], merged[b]))
         merged = {v: low if g == high else g for v, g in merged.items()}
     assert merged == {i: values.index(group[v]) for i, v in enumerate(values)}
+
+
+def test_scores_do_not_depend_on_the_number_of_partitions(spark, docs):
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (1, 8, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = language_model.score_documents(docs, F.col("doc_id") % 2 == 0).select("text", "score").collect()
+            scores.append(sorted((r.text or "", round(r.score, 6)) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1] == scores[2]
+
+
+def test_columns_named_like_those_made_inside(docs):
+    names = {"lang": "copies", "n_chars": "_id", "block": "_trained"}
+    named = docs.withColumnsRenamed(names)
+    count = docs.count()
+    assert simhash.one_of_each_group(named).columns == named.columns
+    assert simhash.one_of_each_group(named).count() == simhash.one_of_each_group(docs).count()
+    mixed = mixing.mix_sources(named, mixing.repeating_weights(5, 2, 1))
+    assert mixed.columns == named.columns and mixed.count() == mixing.mix_sources(docs, mixing.repeating_weights(5, 2, 1)).count()
+    assert language_model.score_documents(named, F.lit(True)).where("_trained = 'kept'").count() == count
