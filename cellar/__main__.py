@@ -9,8 +9,12 @@ is processed)::
 
     python -m cellar ingest --kafka broker:9092 --topics camera-events --store /shared/store --checkpoint /shared/ck/ingest
     python -m cellar key-counts --kafka broker:9092 --topics camera-events --out /shared/counts --checkpoint /shared/ck/counts
+    python -m cellar traffic --kafka broker:9092 --topics camera-events --out /shared/traffic --checkpoint /shared/ck/traffic
+    python -m cellar archive --kafka broker:9092 --topics camera-events --out /shared/archive --checkpoint /shared/ck/archive
     python -m cellar echo --host 0.0.0.0 --port 9999 --out /shared/lines --checkpoint /shared/ck/echo
 
+``--kafka-option name=value`` (any number of times) passes a consumer setting
+on as it is, such as ``kafka.security.protocol=SASL_SSL`` for a secured cluster.
 ``--replay <folder>`` (with ``--replay-glob`` to pick files) reads Parquet
 files with the record schema instead of Kafka.
 """
@@ -24,7 +28,7 @@ from pyspark.sql import SparkSession
 
 from cellar.sources import store
 from cellar.sources.streams import kafka_records, replay_files
-from cellar.streaming import counts, echo, ingest
+from cellar.streaming import archive, counts, echo, ingest
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -45,9 +49,17 @@ def _records(spark: SparkSession, args: argparse.Namespace, starting: str):
         starting_offsets=starting,
         min_partitions=args.min_partitions,
         max_offsets_per_trigger=args.max_offsets_per_trigger,
+        options=dict(args.kafka_option),
     )
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    return name, value
+
+
 def _interval(args: argparse.Namespace, default: str) -> str | None:
     return None if args.once else (args.interval or default)
 
@@ -62,10 +74,11 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--out", required=True)
     b.add_argument("--format", default="parquet")
 
-    for name in ("ingest", "key-counts"):
+    for name in ("ingest", "key-counts", "traffic", "archive"):
         s = sub.add_parser(name)
         s.add_argument("--kafka")
         s.add_argument("--topics")
+        s.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
         s.add_argument("--replay")
         s.add_argument("--replay-glob")
         s.add_argument("--max-files-per-trigger", type=int)
@@ -100,6 +113,20 @@ def main(argv: list[str] | None = None) -> None:
             _records(spark, args, "earliest"), args.out, args.checkpoint, _interval(args, counts.BATCH_INTERVAL)
         )
         query.awaitTermination()
+    elif args.command == "traffic":
+        query = counts.start_hourly_traffic(
+            _records(spark, args, "earliest"),
+            args.out,
+            args.checkpoint,
+            _interval(args, counts.BATCH_INTERVAL),
+            dedupe_positions=bool(args.replay),
+        )
+        query.awaitTermination()
+    elif args.command == "archive":
+        query = archive.start_topic_archive(
+            _records(spark, args, "earliest"), args.out, args.checkpoint, _interval(args, archive.BATCH_INTERVAL)
+        )
+        query.awaitTermination()
     elif args.command == "echo":
         echo.start_socket_echo(spark, args.host, args.port, args.out, args.checkpoint).awaitTermination()
 

@@ -24,19 +24,28 @@ JSON_OPTIONS = {
 # The fields of an event that jobs read; everything else stays in the raw text.
 EVENT_FIELDS = ("camera", "time", "plate")
 
+_LAST_ITEM = "last item"
 _RENDERED_NUMBER = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
 
 
-def json_fields(text: Column | str, fields=EVENT_FIELDS) -> Column:
-    """Parse JSON object text into a struct of string ``fields``.
+def json_fields(text: Column | str, fields=EVENT_FIELDS, variants=()) -> Column:
+    """Parse JSON object text into a struct of string ``fields``, and ``variants`` that keep their JSON type.
 
     Null unless the text is exactly one object.  The parser by itself ignores
-    whatever follows a value, so the text is read as the only item of a list.
+    whatever follows a value, so the text is read as the first of two items of
+    a list: anything that closes the list early also cuts off the second.
     """
     text = F.col(text) if isinstance(text, str) else text
-    item = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item), JSON_OPTIONS)
-    return F.when((F.size(items) == 1) & F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")), items[0])
+    item = T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(f, T.VariantType()) for f in variants])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"{_LAST_ITEM}"}}]')), T.ArrayType(item), JSON_OPTIONS)
+    # The list is the one item of another, so that it is parsed once however often it is looked at.
+    alone = lambda x: F.when((F.size(x) == 2) & (x[1][fields[0]] == _LAST_ITEM), x[0])
+    return F.transform(F.array(items), alone)[0]
+
+
+def json_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
+_ROLLING_SHAPE = (
+    "^[ \\t]*([0-9]{4})-[ \\t]*([0-9]{1,2})-[ \\t]*([0-9]{1,2})"
+    " [ \\t]*([0-9]{1,2}):[ \\t]*([0-9]{1,2}):[ \\t]*([0-9]{1,2})(?![0-9])"
+)
 _LENIENT_SHAPE = "^[0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9} [0-9]{1,9}:[0-9]{1,9}:[0-9]{1,9}"
 
 MS_PER_SECOND = 1000
@@ -62,6 +66,21 @@ def parse_datetime_lenient(text: Column | str, zone: str = "UTC") -> Column:
     return F.when(found != "", start_of_year + offset)
 
 
+def parse_utc_rolling(text: Column | str) -> Column:
+    """Date-time text with a four-digit year and other fields of one or two digits, read as UTC, or null.
+
+    Spaces and tabs before a number are skipped, text after the seconds is
+    ignored unless it goes on with a digit, and values out of range carry
+    over: 30 February is 1 or 2 March, month 13 the next January, day 0 the
+    last day of the month before.
+    """
+    text = _c(text)
+    year, month, day, hour, minute, second = (F.regexp_extract(text, _ROLLING_SHAPE, i).try_cast("int") for i in range(1, 7))
+    first_of_month = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1)
+    days = F.unix_date(first_of_month).cast("long") + day - 1
+    return F.when(text.rlike(_ROLLING_SHAPE), F.timestamp_seconds(days * 86400 + hour * 3600 + minute * 60 + second))
+
+
 def epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of an instant."""
     return F.unix_millis(_c(ts))

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.events import camera_text, event_row_key, is_json_object, json_fields, number_as_written
-from cellar.functions.timefmt import epoch_millis, parse_utc_strict
+from cellar.functions.events import EVENT_FIELDS, camera_text, event_row_key, is_json_object, json_fields, number_as_written
+from cellar.functions.timefmt import epoch_millis, parse_utc_rolling, parse_utc_strict
 from cellar.sources.tables import POSITION
 
 CAMERA_TABLE = "camera_events"
@@ -26,34 +26,39 @@ CAMERA_FAMILY = "info"
 CAMERA_QUALIFIER = "origin"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, more: tuple[str, ...] = (), variants: tuple[str, ...] = ()) -> DataFrame:
     """Add parsed columns to message-log records (batch or streaming).
 
     Added: ``camera`` (text, ``'null'`` when missing), ``plate``,
     ``event_time`` (UTC instant or null), ``event_ms``, ``broker_ms``,
     ``lag_ms`` (broker minus event time, ms), ``row_key`` and ``reason``
-    (null for good records).
+    (null for good records).  The event's fields ``more`` are added as text,
+    ``variants`` with the type that they have in the JSON text.
     """
-    # The parsed struct comes out of a one-row generator: later filters on its
-    # fields then stay above it, instead of being pushed below and rewritten
-    # into several copies of the JSON parse.
-    parsed = records.select("*", F.inline(F.array(F.struct(json_fields(F.col("value")).alias("_j")))))
-    event_time = parse_utc_strict(F.col("_j.time"))
+    # Parsed values come out of one-row generators: what is made from them then
+    # stays above, instead of each use getting a copy of the parse.
+    fields = json_fields(F.col("value"), tuple(dict.fromkeys((*EVENT_FIELDS, *more))), variants)
+    parsed = records.select("*", F.inline(F.array(F.struct(fields.alias("_j")))))
+    text = lambda name: number_as_written(F.col(f"_j.{name}"), F.col("value"), name).alias(name)
+    made = F.struct(parse_utc_strict(F.col("_j.time")).alias("event_time"), camera_text(text("camera")).alias("camera"), *map(text, more))
+    timed = parsed.select("*", F.inline(F.array(made)))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~is_json_object(F.col("_j")), F.lit("bad_json"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
-    return (
-        parsed.withColumn("camera", camera_text(number_as_written(F.col("_j.camera"), F.col("value"), "camera")))
-        .withColumn("plate", F.col("_j.plate"))
-        .withColumn("event_time", F.when(is_json_object(F.col("_j")), event_time))
-        .withColumn("event_ms", epoch_millis(F.col("event_time")))
-        .withColumn("broker_ms", epoch_millis(F.col("timestamp")))
-        .withColumn("lag_ms", F.col("broker_ms") - F.col("event_ms"))
-        .withColumn("row_key", event_row_key(F.col("camera"), F.col("event_time")))
-        .withColumn("reason", reason)
-        .drop("_j")
+    return timed.select(
+        *records.columns,
+        "camera",
+        F.col("_j.plate").alias("plate"),
+        *more,
+        *(F.col(f"_j.{name}").alias(name) for name in variants),
+        "event_time",
+        epoch_millis("event_time").alias("event_ms"),
+        epoch_millis("timestamp").alias("broker_ms"),
+        (epoch_millis("timestamp") - epoch_millis("event_time")).alias("lag_ms"),
+        event_row_key(F.col("camera"), F.col("event_time")).alias("row_key"),
+        reason.alias("reason"),
     )
 
 
@@ -78,12 +83,28 @@ def good_events(records: DataFrame, columns: list[str]) -> DataFrame:
     return once_per_position(parsed.select(*keep))
 
 
+def recovered_events(records: DataFrame) -> DataFrame:
+    """Records rejected for their time alone, once per position, with that time read again by looser rules.
+
+    Adds ``event_time`` (null where it still can't be read) and its ``row_key``.
+    """
+    rejected = parse_records(records, more=("time",)).where(F.col("reason") == "bad_time")
+    kept = [*POSITION, "key", "value", "camera", "broker_ms"]
+    again = once_per_position(rejected.select(*kept, parse_utc_rolling("time").alias("event_time")))
+    return again.withColumn("row_key", event_row_key(F.col("camera"), F.col("event_time")))
+
+
 def rejected_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Bad records once per position, with their ``reason`` (and ``columns``)."""
     parsed = parse_records(records).where(F.col("reason").isNotNull())
     return once_per_position(parsed.select(*POSITION, *(columns or []), "reason"))
 
 
+def ingested_values(events: DataFrame) -> DataFrame:
+    """What the ingest keeps of good ``events``: ``row_key, value``."""
+    return events.groupBy("row_key").agg(F.max(ingest_winner_order()).alias("_kept")).select("row_key", "_kept.value")
+
+
 def ingest_winner_order():
     """The order that picks which record a row key keeps: greatest broker time
     in ms, then greatest offset, then greatest value."""

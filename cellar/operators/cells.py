@@ -23,11 +23,15 @@ therefore never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.operators.ordering import number_in_order
+from cellar.operators.timeline import with_latest
+from cellar.session import work_root
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 CELL_OUT = ["table_name", "row_key", "family", "qualifier", "version", "value"]
@@ -78,15 +82,17 @@ def _keyed(acc: DataFrame) -> DataFrame:
 def _drop_deleted(versions: DataFrame) -> DataFrame:
     """Keep the put versions above their row's newest delete.
 
-    ``versions`` holds puts and deletes already cut to a few rows per cell,
-    so the per-row window sees little data even for a row written often.
+    The deletes are joined to the puts: a window over rows would gather all
+    cells of a row in one task, however wide it is.
     """
-    by_row = Window.partitionBy("table_name", "row_key")
-    deleted_at = F.max(F.when(F.col("op") == "delete", F.col("version"))).over(by_row)
-    kept = versions.withColumn("_deleted_at", deleted_at).where(
-        (F.col("op") == "put") & (F.col("_deleted_at").isNull() | (F.col("version") > F.col("_deleted_at")))
+    deletes = (
+        versions.where(F.col("op") == "delete")
+        .groupBy(F.col("table_name").alias("_table"), F.col("row_key").alias("_row"))
+        .agg(F.max("version").alias("_deleted_at"))
     )
-    return kept.drop("_deleted_at")
+    same_row = (F.col("table_name") == F.col("_table")) & (F.col("row_key") == F.col("_row"))
+    kept = versions.where(F.col("op") == "put").join(deletes, same_row, "left")
+    return kept.where(F.col("_deleted_at").isNull() | (F.col("version") > F.col("_deleted_at"))).drop("_table", "_row", "_deleted_at")
 
 
 def _restrict(
@@ -153,22 +159,24 @@ def cell_versions(
     (and at most ``versions`` when given), with ``rank`` 1 for the newest and
     the winning ``mutation_id`` of each version.
 
-    One scan of the log.  The per-cell cut is a dense_rank window over
-    versions with a literal bound, which Spark plans as a group limit applied
-    before the shuffle; the per-version winner is then picked on the same
-    partitioning, and row deletes are applied to what is left.
+    The per-cell cut is a dense_rank window over versions with a literal bound,
+    which Spark plans as a group limit applied before the shuffle.  Tables are
+    therefore cut apart by their limit, so that one with thousands of versions
+    doesn't keep those of all others.  The per-version winner is then picked on
+    the same partitioning, and row deletes are applied to what is left.
     """
-    acc = _keyed(accepted(_restrict(mutations, rows, tables, keys), catalog))
-    bound = versions
-    if bound is None:
-        # The catalog is metadata (one row per table), so its largest
-        # max_versions is a single scalar for the driver.
-        bound = catalog.agg(F.max("max_versions")).first()[0] or 1
+    log = _restrict(mutations, rows, tables, keys)
     newest_first = Window.partitionBy(*CELL, "op").orderBy(F.col("version").desc())
-    ranked = acc.withColumn("rank", F.dense_rank().over(newest_first))
-    cut = ranked.where(F.col("rank") <= F.lit(int(bound))).where(
-        (F.col("op") == "delete") | (F.col("rank") <= F.col("max_versions"))
-    )
+    limits: dict[int, list[str]] = {}
+    for table in catalog.select("table_name", "max_versions").collect():  # metadata: a row for each table
+        limits.setdefault(table["max_versions"], []).append(table["table_name"])
+
+    def newest(limit: int, names: list[str]) -> DataFrame:
+        acc = _keyed(accepted(log.where(F.col("table_name").isin(names)), catalog))
+        bound = limit if versions is None else min(limit, versions)
+        return acc.withColumn("rank", F.dense_rank().over(newest_first)).where(F.col("rank") <= F.lit(int(bound)))
+
+    cut = reduce(DataFrame.union, [newest(limit, names) for limit, names in sorted((limits or {1: []}).items())])
     per_version = (
         cut.groupBy(*CELL, "op", "version")
         .agg(F.max(F.struct("mutation_id", "value")).alias("_w"), F.min("rank").alias("rank"))
@@ -292,6 +300,12 @@ def lookup(mutations: DataFrame, catalog: DataFrame, requests: DataFrame) -> Dat
     return answered.withColumn("cells", F.coalesce("cells", F.array().cast(LOOKUP_CELLS)))
 
 
+def _stored(cells: DataFrame) -> DataFrame:
+    """The same cells, worked out once for several uses."""
+    work_root(cells.sparkSession)
+    return cells.checkpoint()
+
+
 def rows_matching(
     mutations: DataFrame, catalog: DataFrame, table: str, predicate: Column, cap: int | None = None
 ) -> DataFrame:
@@ -302,7 +316,7 @@ def rows_matching(
     value never matches; with ``cap``, only the first ``cap`` matching rows
     in key order are returned (the cap counts rows, not cells).
     """
-    newest = newest_cells(mutations, catalog, tables=[table])
+    newest = _stored(newest_cells(mutations, catalog, tables=[table]))
     keys = newest.where(predicate).select("row_key").distinct()
     if cap is not None:
         keys = first_keys(keys, cap)
@@ -344,4 +358,161 @@ def first_rows(cells: DataFrame, limit: int) -> DataFrame:
 
     The cap counts rows, not cells.
     """
+    cells = _stored(cells)
     return cells.join(first_keys(cells, limit), "row_key", "left_semi")
+
+
+def cells_as_of(mutations: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each of ``requests(request_id, table_name, row_key, at_ms)`` from the log as it stood at its time.
+
+    Mutations with a later version don't exist for a request.  Returns
+    ``request_id, family, qualifier, version, value``, one row per cell that
+    it can see.  Versions beyond the table's limit count too: they had not
+    been pushed out yet, or a newer one had not been written.
+
+    Two as-of steps: the newest row delete for each request, then the newest
+    put for each request and cell of its row.  Both go along the timeline in
+    slots, so neither a row written all the time nor one asked for all the
+    time comes together in one task.
+    """
+    row = ["table_name", "row_key"]
+    asked = requests.where(F.col("row_key").isNotNull()).select("request_id", *row, "at_ms")
+    log = accepted(_restrict(mutations, None, None, asked.select(*row)), catalog)
+    puts, deletes = log.where(F.col("op") == "put"), log.where(F.col("op") == "delete")
+
+    moments = asked.withColumn("deleted", F.lit(None).cast("long")).unionByName(
+        deletes.select(F.lit(None).cast("long").alias("request_id"), *row, F.col("version").alias("at_ms"), F.col("version").alias("deleted"))
+    )
+    floors = with_latest(moments, row, "at_ms", {"deleted_at": F.col("deleted")}).where(F.col("request_id").isNotNull())
+
+    written = puts.select(*CELL, F.col("version").alias("at_ms"), F.struct("version", "mutation_id", "value").alias("put"))
+    per_cell = floors.join(written.select(*CELL).distinct(), row).select("request_id", "deleted_at", *CELL, "at_ms")
+    both = per_cell.unionByName(written, allowMissingColumns=True)
+    seen = with_latest(both, CELL, "at_ms", {"latest": F.col("put")}).where(F.col("request_id").isNotNull())
+    visible = F.col("latest.version") > F.coalesce("deleted_at", F.lit(-(1 << 63)))
+    return seen.where(visible).select("request_id", "family", "qualifier", "latest.version", "latest.value")
+
+
+def changes_between(mutations: DataFrame, catalog: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+    """Cells that differ between the states at two moments, with ``change``, ``old_value`` and ``new_value``.
+
+    A state holds the newest visible version of every cell, as if only
+    mutations up to its moment existed.  One pass over the log keeps, for each
+    cell, its newest put at either moment; each row's newest delete at either
+    moment is joined to them.  ``change`` is ``added``, ``removed`` or ``changed``.
+    """
+    log = accepted(mutations.where(F.col("version") <= to_ms), catalog)
+    early = F.col("version") <= from_ms
+    put = F.struct("version", "mutation_id", "value")
+    puts = log.where(F.col("op") == "put").groupBy(*CELL).agg(F.max(F.when(early, put)).alias("old"), F.max(put).alias("new"))
+    deletes = (
+        log.where(F.col("op") == "delete")
+        .groupBy("table_name", "row_key")
+        .agg(F.max(F.when(early, F.col("version"))).alias("old_delete"), F.max("version").alias("new_delete"))
+    )
+    states = puts.join(deletes, ["table_name", "row_key"], "left")
+    stands = lambda side: F.coalesce(F.col(f"{side}.version") > F.coalesce(f"{side}_delete", F.lit(-(1 << 63))), F.lit(False))
+    judged = states.select(*CELL, stands("old").alias("was"), stands("new").alias("is"), "old", "new")
+    change = (
+        F.when(~F.col("was") & F.col("is"), F.lit("added"))
+        .when(F.col("was") & ~F.col("is"), F.lit("removed"))
+        .when(F.col("was") & F.col("is") & ~F.col("old.value").eqNullSafe(F.col("new.value")), F.lit("changed"))
+    )
+    return judged.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *CELL, "change", F.when(F.col("was"), F.col("old.value")).alias("old_value"), F.when(F.col("is"), F.col("new.value")).alias("new_value")
+    )
+
+
+def condition_periods(mutations: DataFrame, catalog: DataFrame, table: str, family: str, qualifier: str, value: str) -> DataFrame:
+    """The periods in which a cell held exactly ``value``, from its whole write history.
+
+    Returns ``row_key, started, ended, reports``: the versions of the first
+    write of the value and of the write or row delete that ended it (null if
+    none did), and how many versions wrote the value.  At one version a delete
+    counts before any put, and of several puts the one with the greatest id.
+    """
+    log = accepted(mutations.where(F.col("table_name") == table), catalog)
+    cell = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    events = log.where((F.col("op") == "delete") | cell).groupBy("row_key", "version").agg(
+        F.max(F.when(F.col("op") == "put", F.struct("mutation_id", "value"))).alias("put"),
+        F.max(F.col("op") == "delete").alias("deleted"),
+    )
+    holds = ~F.col("deleted") & F.coalesce(F.col("put.value") == value, F.lit(False))
+    states = events.select("row_key", "version", holds.alias("holds"))
+    follows = with_latest(states, ["row_key"], "version", {"before": F.struct("version", "holds")}, earlier_only=True)
+    held = F.coalesce(F.col("before.holds"), F.lit(False))
+    opens = F.when(F.col("holds") & ~held, F.col("version"))
+    within = with_latest(follows.where(F.col("holds") | held), ["row_key"], "version", {"started": opens})
+    return within.groupBy("row_key", "started").agg(
+        F.min(F.when(~F.col("holds"), F.col("version"))).alias("ended"), F.count(F.when(F.col("holds"), 1)).alias("reports")
+    )
+
+
+def wide_rows(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per ``row_key`` of newest cells, with the value of the cell ``(family, qualifier)`` of each column."""
+    chosen = {name: F.max(F.when((F.col("family") == f) & (F.col("qualifier") == q), F.col("value"))) for name, (f, q) in columns.items()}
+    return cells.groupBy("row_key").agg(*(value.alias(name) for name, value in chosen.items()))
+
+
+def value_periods(mutations: DataFrame, catalog: DataFrame, table: str, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Each row's history as periods in which the given cells, ``(family, qualifier)`` by column, stay the same.
+
+    Returns ``row_key, valid_from, valid_to`` (versions; the last period has
+    no end) and the columns.  A period is the longest with the same values;
+    those in which all of them are null are left out.
+    """
+    log = accepted(mutations.where(F.col("table_name") == table), catalog)
+    put = F.struct("version", "mutation_id", "value")
+    written = {
+        n: F.max(F.when((F.col("op") == "put") & (F.col("family") == f) & (F.col("qualifier") == q), put)) for n, (f, q) in columns.items()
+    }
+    moments = log.groupBy("row_key", "version").agg(
+        F.max(F.when(F.col("op") == "delete", F.col("version"))).alias("_deleted"), *(top.alias(f"_put_{n}") for n, top in written.items())
+    )
+    latest = {f"_latest_{n}": F.col(f"_put_{n}") for n in columns} | {"_deleted_at": F.col("_deleted")}
+    known = with_latest(moments, ["row_key"], "version", latest)
+    stands = lambda n: F.col(f"_latest_{n}.version") > F.coalesce("_deleted_at", F.lit(-(1 << 63)))
+    values = F.struct(*(F.when(stands(n), F.col(f"_latest_{n}.value")).alias(n) for n in columns))
+    states = known.select("row_key", "version", values.alias("values"))
+    state = {"before": F.struct("version", "values")}
+    compared = with_latest(states, ["row_key"], "version", state, earlier_only=True)
+    changes = compared.where(F.col("before").isNull() | ~F.col("values").eqNullSafe(F.col("before.values"))).drop("before")
+    # Every change ends the period before it; a row's last one goes on.
+    ended = with_latest(changes, ["row_key"], "version", state, earlier_only=True).where(F.col("before").isNotNull())
+    periods = ended.select("row_key", "before", F.col("version").alias("valid_to")).union(
+        changes.groupBy("row_key").agg(F.max(F.struct("version", "values")).alias("before"), F.lit(None).cast("long").alias("valid_to"))
+    )
+    named = periods.select("row_key", F.col("before.version").alias("valid_from"), "valid_to", "before.values.*")
+    return named.where(F.coalesce(*(F.col(n) for n in columns)).isNotNull())
+
+
+def miss_reasons(mutations: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Why each of ``requests(request_id, table_name, row_key)`` that finds nothing does so.
+
+    Returns ``request_id, reason, suggested_key`` with the first reason that
+    holds: ``null_key``, ``no_table``, ``deleted`` (all its cells are hidden),
+    ``undeclared_family`` (it was only written to families that the table
+    lacks), ``misspelt`` (a stored key differs only in case or in spaces around
+    it: the smallest is suggested) or ``unknown``.
+    """
+    row = ["table_name", "row_key"]
+    alike = lambda key: F.translate(F.trim(F.col(key)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    asked = requests.select("request_id", *row)
+    tables = asked.select("table_name").distinct()
+    puts = validate(mutations.where(F.col("op") == "put"), catalog).join(asked.select(*row).distinct(), row, "left_semi")
+    written = puts.groupBy(*row).agg(F.max(F.col("reject_reason").isNull()).alias("declared"))
+    stored = _stored(newest_cells(mutations.join(tables, "table_name", "left_semi"), catalog).select(*row).distinct())
+    similar = stored.groupBy("table_name", alike("row_key").alias("_alike")).agg(F.min("row_key").alias("suggested_key"))
+    known = catalog.select("table_name", F.lit(True).alias("exists"))
+    missed = asked.join(stored, row, "left_anti").withColumn("_alike", alike("row_key"))
+    found = missed.join(known, "table_name", "left").join(written, row, "left").join(similar, ["table_name", "_alike"], "left")
+    reason = (
+        F.when(F.col("row_key").isNull(), F.lit("null_key"))
+        .when(F.col("exists").isNull(), F.lit("no_table"))
+        .when(F.col("declared"), F.lit("deleted"))
+        .when(~F.col("declared"), F.lit("undeclared_family"))
+        .when(F.col("suggested_key").isNotNull(), F.lit("misspelt"))
+        .otherwise(F.lit("unknown"))
+    )
+    explained = found.withColumn("reason", reason)
+    return explained.select("request_id", "reason", F.when(F.col("reason") == "misspelt", F.col("suggested_key")).alias("suggested_key"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellar.functions.hashing import md5_upper
 from cellar.functions.sizes import format_size
 from cellar.functions.timefmt import format_duration, second_floor_millis, utc_date_text, utc_datetime_text
+from cellar.operators import traffic
 from cellar.operators.camera import good_events, once_per_position, parse_records, rejected_records
 from cellar.session import new_run_dir
 from cellar.sources.tables import POSITION, read_table, write_table
@@ -76,15 +77,14 @@ def camera_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records per producer key and reason, with their position range.
+    """Rejected records per producer key, reason, topic and partition, with their offset range.
 
     Shows which producers send null, malformed or badly timed events, and
-    where in the log to look (first and last offset per partition span).
+    where in the log to look: offsets count within one partition of one topic.
     """
     bad = rejected_records(records(spark, tables_dir), ["key"])
-    return bad.groupBy("key", "reason").agg(
+    return bad.groupBy("key", "reason", "topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.countDistinct("partition").alias("partitions"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )
@@ -277,6 +277,23 @@ def lag_percentiles_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_percentiles(good_events(records(spark, tables_dir), ["key", "lag_ms"]))
 
 
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip of every vehicle: where and when it began and ended, and how many cameras saw it."""
+    return traffic.vehicle_trips(good_events(records(spark, tables_dir), ["plate", "camera", "event_ms"]))
+
+
+def camera_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than a day in which a camera sent nothing, up to the end of the log."""
+    log = records(spark, tables_dir)
+    end_ms = log.agg(F.unix_millis(F.max("timestamp"))).first()[0]
+    return traffic.camera_outages(good_events(log, ["camera", "event_ms"]), end_ms)
+
+
+def camera_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each camera's busiest hour of every day, and how evenly traffic flowed in it."""
+    return traffic.peak_hours(good_events(records(spark, tables_dir), ["camera", "event_ms"]))
+
+
 def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer key: records and total payload bytes, also as size text."""
     rows = records(spark, tables_dir).where(F.col("value").isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.events import camera_time_range
 from cellar.operators import cells
+from cellar.operators.camera import CAMERA_FAMILY, CAMERA_QUALIFIER, CAMERA_TABLE, good_events, ingested_values
 from cellar.operators.catalog import catalog_from_ddl, ddl_results
 from cellar.session import new_run_dir
 from cellar.sources import store
@@ -28,6 +29,19 @@ CAMERA_PREFIX = "CX00417_"
 RANGE_START_MS = 1_709_856_000_000  # 2024-03-08T00:00:00Z
 RANGE_END_MS = 1_709_942_400_000  # 2024-03-09T00:00:00Z
 
+CHANGES_FROM_MS = 1_709_856_000_000  # 2024-03-08T00:00:00Z
+CHANGES_TO_MS = 1_710_460_800_000  # 2024-03-15T00:00:00Z
+WRITES = 3
+
+# The columns of a user's profile, and the cells that they come from.
+PROFILE_COLUMNS = {
+    "name": ("info", "name"),
+    "seg": ("info", "seg"),
+    "city": ("info", "city"),
+    "visits": ("stat", "visits"),
+    "last_seen": ("stat", "last_seen"),
+}
+
 CELL_KEY_OUT = ["row_key", "family", "qualifier", "version", "value"]
 
 # SQL over views named table_ddl, cell_mutations and lookup_requests, stating
@@ -401,3 +415,78 @@ def put_rows(
     )
     store.append_mutations(spark, written, root)
     return store.read_mutations(spark, root).select(*CELL_KEY_OUT)
+
+
+def store_reads_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every lookup request as the store stood when it was made."""
+    requests = read_table(spark, tables_dir, "lookup_requests").withColumn("at_ms", F.unix_millis("requested_at"))
+    return cells.cells_as_of(mutations(spark, tables_dir), catalog(spark, tables_dir), requests)
+
+
+def store_changes_between(
+    spark: SparkSession, tables_dir: str, from_ms: int = CHANGES_FROM_MS, to_ms: int = CHANGES_TO_MS
+) -> DataFrame:
+    """Every cell whose value differs between two moments, for an incremental export."""
+    return cells.changes_between(mutations(spark, tables_dir), catalog(spark, tables_dir), from_ms, to_ms)
+
+
+def device_fault_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's fault periods, from the write history of its status."""
+    periods = cells.condition_periods(
+        mutations(spark, tables_dir), catalog(spark, tables_dir), "device_state", "state", "status", "fault"
+    )
+    return periods.select(
+        F.col("row_key").alias("device"),
+        F.timestamp_millis("started").alias("started"),
+        F.timestamp_millis("ended").alias("ended"),
+        "reports",
+    )
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys on which the stored camera table and the log that feeds it disagree.
+
+    ``missing`` events are not stored, ``different`` ones with another value,
+    and ``unexpected`` ones are stored but not in the log.
+    """
+    log = good_events(read_table(spark, tables_dir, "camera_records"), ["row_key", "broker_ms", "value"])
+    expected = ingested_values(log).select("row_key", F.col("value").alias("expected_value"), F.lit(True).alias("expected"))
+    newest = cells.newest_cells(mutations(spark, tables_dir), catalog(spark, tables_dir), tables=[CAMERA_TABLE])
+    stored = newest.where((F.col("family") == CAMERA_FAMILY) & (F.col("qualifier") == CAMERA_QUALIFIER)).select(
+        "row_key", F.col("value").alias("stored_value"), F.lit(True).alias("stored")
+    )
+    status = (
+        F.when(F.col("stored").isNull(), F.lit("missing"))
+        .when(F.col("expected").isNull(), F.lit("unexpected"))
+        .when(~F.col("expected_value").eqNullSafe(F.col("stored_value")), F.lit("different"))
+    )
+    compared = expected.join(stored, "row_key", "full").withColumn("status", status)
+    return compared.where(F.col("status").isNotNull()).select("row_key", "status", "expected_value", "stored_value")
+
+
+def live_store_profiles(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The user table as one wide row per user, read from a store that several writes fill.
+
+    The store is compacted before the last write, as on a running system.
+    """
+    root = store_root or new_run_dir(spark, "live_store_profiles") + "/store"
+    store.write_catalog(catalog(spark, tables_dir), root)
+    for part in range(WRITES):
+        if part == WRITES - 1:
+            store.compact(spark, root)
+        share = F.pmod(F.xxhash64("mutation_id"), F.lit(WRITES)) == part
+        store.append_mutations(spark, mutations(spark, tables_dir).where(share), root)
+    return store.read_rows(spark, root, "user_profile", PROFILE_COLUMNS)
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's name, segment and city as dated periods, from the write history of the user table."""
+    columns = {name: PROFILE_COLUMNS[name] for name in ("name", "seg", "city")}
+    periods = cells.value_periods(mutations(spark, tables_dir), catalog(spark, tables_dir), "user_profile", columns)
+    return periods.withColumns({c: F.timestamp_millis(c) for c in ("valid_from", "valid_to")})
+
+
+def lookup_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why every lookup request that found nothing did so, with the key that was probably meant."""
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    return cells.miss_reasons(mutations(spark, tables_dir), catalog(spark, tables_dir), requests)

@@ -60,6 +60,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, on whatever file system it is.  For folders that the calling job made itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.operators.catalog import catalog_from_ddl, ddl_results
-from cellar.operators.cells import accepted, cell_versions
+from cellar.operators.cells import accepted, cell_versions, newest_cells, wide_rows
 from cellar.session import path_exists
 from cellar.sources.tables import MUTATION_SCHEMA
 
@@ -129,9 +129,9 @@ def append_mutations(spark: SparkSession, mutations: DataFrame, root: str) -> st
 def write_commit(spark: SparkSession, mutations: DataFrame, root: str, commit: str) -> None:
     """Write mutations under the given name, replacing an earlier attempt.
 
-    Streaming jobs name writes after their micro-batch, so a batch that is
-    replayed after a failure rewrites the same folder instead of adding
-    rows twice.
+    Streaming jobs name writes after their stream and micro-batch, so a batch
+    that is replayed after a failure rewrites the same folder instead of
+    adding rows twice, and several streams can fill one store.
     """
     _as_log(mutations).write.mode("overwrite").parquet(f"{root}/log/commit={commit}")
     _record(spark, f"{root}/commits", commit)
@@ -197,3 +197,17 @@ def compact(spark: SparkSession, root: str) -> str:
     commits.distinct().write.parquet(f"{folder}/commits")
     _record(spark, f"{root}/compactions", name)
     return folder
+
+
+def read_row(spark: SparkSession, root: str, table: str, row_key: str) -> DataFrame:
+    """The newest cells of one row: ``family, qualifier, version, value``; no rows for a missing one.
+
+    Files of the log are sorted by row key, so the scan skips most of them.
+    """
+    cells = newest_cells(read_mutations(spark, root), read_catalog(spark, root), rows=F.col("row_key") == row_key, tables=[table])
+    return cells.select("family", "qualifier", "version", "value")
+
+
+def read_rows(spark: SparkSession, root: str, table: str, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """A whole table with one row per ``row_key``; ``columns`` gives the ``(family, qualifier)`` of each column."""
+    return wide_rows(newest_cells(read_mutations(spark, root), read_catalog(spark, root), tables=[table]), columns)

@@ -8,9 +8,13 @@ broker time, then offset, then value.  Late records are stored under their
 own time (no watermark: nothing is dropped for lateness).  Bad records go to
 a quarantine folder with their reason.
 
-Every micro-batch is written as one store commit named after its batch id,
-so a batch replayed after a restart rewrites its own commit and redelivered
-records write identical cells: neither changes what reads return.
+Every micro-batch is written as one store commit named after its stream and
+batch id, so a batch replayed after a restart rewrites its own commit and
+redelivered records write identical cells: neither changes what reads return.
+Any number of streams can fill one store.
+
+Records rejected only for the form of their time can be taken in later, by
+looser rules, with :func:`recover_events`.
 """
 
 from __future__ import annotations
@@ -20,14 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.functions.events import camera_time_range
-from cellar.operators.camera import CAMERA_FAMILY, CAMERA_QUALIFIER, CAMERA_TABLE, ingest_cells, parse_records
+from cellar.operators.camera import CAMERA_FAMILY, CAMERA_QUALIFIER, CAMERA_TABLE, ingest_cells, parse_records, recovered_events
 from cellar.operators.cells import newest_cells
 from cellar.session import new_run_dir
 from cellar.sources import store
 from cellar.sources.sinks import preview
 from cellar.sources.streams import replay_table
-from cellar.sources.tables import POSITION
-from cellar.streaming.runner import with_trigger
+from cellar.sources.tables import POSITION, read_table
+from cellar.streaming.runner import batch_name, with_trigger
 
 BATCH_INTERVAL = "10 seconds"
 
@@ -52,7 +56,7 @@ def start_camera_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch).persist()
         try:
-            name = f"b{batch_id:012d}"
+            name = batch_name(batch, batch_id)
             store.write_commit(spark, ingest_cells(parsed.where(F.col("reason").isNull())), store_root, name)
             rejected = parsed.where(F.col("reason").isNotNull()).select(*POSITION, "key", "value", "reason")
             rejected.write.mode("overwrite").parquet(f"{quarantine}/commit={name}")
@@ -113,3 +117,25 @@ def ingested_camera_range_scan(
     return cells.where((F.col("family") == CAMERA_FAMILY) & (F.col("qualifier") == CAMERA_QUALIFIER)).select(
         "row_key", "value"
     )
+
+
+def recover_events(records: DataFrame, store_root: str, review_dir: str) -> DataFrame:
+    """Append the events of ``records`` whose time is readable by looser rules to the store's camera table.
+
+    Every record that the ingest rejects for its time is reviewed once; the
+    outcome is kept in ``review_dir``, those still rejected in its part
+    ``recovered=false``.  Returns the recovered ones' position, time and row key.
+    """
+    spark = records.sparkSession
+    reviewed = recovered_events(records).withColumn("recovered", F.col("event_time").isNotNull())
+    reviewed.write.partitionBy("recovered").parquet(review_dir)
+    found = spark.read.schema(reviewed.schema).parquet(review_dir).where("recovered")
+    store.append_mutations(spark, ingest_cells(found), store_root)
+    return found.select(*POSITION, "event_time", "row_key")
+
+
+def recover_rejected_events(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Recover the events of ``camera_records`` that were rejected for the form of their time."""
+    root = run_dir or new_run_dir(spark, "recover_rejected_events")
+    store.ensure_catalog(spark, camera_table_definition(spark), f"{root}/store")
+    return recover_events(read_table(spark, tables_dir, "camera_records"), f"{root}/store", f"{root}/reviewed")

@@ -176,10 +176,10 @@ def test_quarantine_summary(spark, case):
     for r in brute.once_per_position(recs):
         reason = brute.classify(r)[0]
         if reason:
-            per[(r["key"], reason)].append(r)
-    want = {k: (len(v), len({r["partition"] for r in v}), min(r["offset"] for r in v), max(r["offset"] for r in v))
+            per[(r["key"], reason, r["topic"], r["partition"])].append(r)
+    want = {k: (len(v), min(r["offset"] for r in v), max(r["offset"] for r in v))
             for k, v in per.items()}
-    got = {(r.key, r.reason): (r.records, r.partitions, r.min_offset, r.max_offset)
+    got = {(r.key, r.reason, r.topic, r.partition): (r.records, r.min_offset, r.max_offset)
            for r in cr.quarantine_summary(spark, d).collect()}
     assert got == want
 
