@@ -8,6 +8,8 @@ JSON text, digit for digit.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,41 @@ def json_fields(text: Column | str, fields=EVENT_FIELDS, variants=()) -> Column:
     return F.transform(F.array(items), alone)[0]
 
 
+def json_shape(text: Column | str) -> Column:
+    """The fields and types of a text that is exactly one JSON object, as Spark describes a variant; else null.
+
+    Needs :func:`cellar.session.last_repeated_field` when it runs.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST_ITEM}"]')), T.ArrayType(T.VariantType()), JSON_OPTIONS)
+    alone = lambda x: F.when((F.size(x) == 2) & (F.try_variant_get(x[1], "$", "string") == _LAST_ITEM), F.schema_of_variant(x[0]))
+    shape = F.transform(F.array(items), alone)[0]
+    return F.when(shape.startswith("OBJECT<"), shape)
+
+
+# A field's name (in backticks where it isn't a plain word), its type and the start of what it holds; or an end.
+_SHAPE_PARTS = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(?:\([\d,]+\))?(<)?|(>)")
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def shape_fields(shape: str) -> list[tuple[str, str]]:
+    """The JSON Pointer and JSON type of every field in a shape, except those of objects inside arrays."""
+    fields: list[tuple[str, str]] = []
+    inside: list[str | None] = []  # the pointer of each object around this place; None from an array on
+    for name, kind, opens, ends in _SHAPE_PARTS.findall(shape):
+        if ends:
+            inside.pop()
+            continue
+        pointer = inside[-1] if inside else ""
+        if name and pointer is not None:
+            plain = name[1:-1].replace("``", "`") if name.startswith("`") else name
+            pointer += "/" + plain.replace("~", "~0").replace("/", "~1")
+            fields.append((pointer, _JSON_TYPES.get(kind, "number")))
+        if opens:
+            inside.append(pointer if kind == "OBJECT" else None)
+    return fields
+
+
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number, else null."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))

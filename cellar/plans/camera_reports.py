@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.functions.events import json_shape, shape_fields
 from cellar.functions.hashing import md5_upper
 from cellar.functions.sizes import format_size
 from cellar.functions.timefmt import format_duration, second_floor_millis, utc_date_text, utc_datetime_text
 from cellar.operators import traffic
 from cellar.operators.camera import good_events, once_per_position, parse_records, rejected_records
-from cellar.session import new_run_dir
+from cellar.session import last_repeated_field, new_run_dir
 from cellar.sources.tables import POSITION, read_table, write_table
 
 LATE_AFTER_MS = 60_000
@@ -351,3 +352,25 @@ def interval_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's second-resolution lag, also as duration text."""
     return _second_lag(spark, tables_dir).withColumn("lag_text", format_duration("lag_ms"))
+
+
+def event_field_inventory(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Which fields the camera events carry, with which JSON types, in how many records and since when.
+
+    Records are first counted by shape -- all their fields and types -- of which
+    there are few; only shapes are taken apart.  Objects nested hundreds of
+    levels deep are beyond what Spark can describe and fail the job.
+    """
+    path = (run_dir or new_run_dir(spark, "event_field_inventory")) + "/shapes"
+    shaped = records(spark, tables_dir).select(*POSITION, "timestamp", json_shape("value").alias("shape"))
+    seen = once_per_position(shaped.where(F.col("shape").isNotNull()))
+    with last_repeated_field(spark):
+        counted = seen.groupBy("shape").agg(
+            F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+        )
+        write_table(counted, path)
+    fields = F.udf(shape_fields, "array<struct<field string, type string>>", useArrow=True)
+    found = spark.read.parquet(path).select("records", "first_seen", "last_seen", F.inline(fields("shape")))
+    return found.groupBy("field", "type").agg(
+        F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )

@@ -76,6 +76,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 _CHARSET_LOCK = threading.Lock()
 
 
+@contextlib.contextmanager
+def last_repeated_field(spark: SparkSession) -> Iterator[None]:
+    """Let variants take the last of a field repeated in one JSON object, where Spark would reject the object.
+
+    Spark looks at the setting when a job runs, so actions belong inside this block.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def java_charsets(spark: SparkSession) -> Iterator[None]:
     """Allow every JVM charset (GBK included) in ``decode``, replacing bad bytes.

@@ -19,12 +19,23 @@ LANDING_CHARSETS = {"/landing/utf-8/": "UTF-8", "/landing/gbk/": "GBK"}
 
 REPLACEMENT_CHAR = "\ufffd"
 
+FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+_BINARY_FILE_SCHEMA = FILE_SCHEMA.replace("modification_time", "modificationTime")
+
 
 def binary_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as ``path, modification_time, length, content``."""
     return spark.read.format("binaryFile").load(path)
 
 
+def arriving_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files as they land under ``path``, at any depth, as a stream of ``FILE_SCHEMA``."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
+
+
 def decode_by_folder(
     spark: SparkSession, files: DataFrame, charsets: dict[str, str] | None = None
 ) -> DataFrame:

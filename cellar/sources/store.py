@@ -4,6 +4,7 @@ Layout under the store root::
 
     ddl/                    table requests (create, drop, exists, list), appended
     catalog/                table_name, families, max_versions (when no ddl/ log)
+    tables/<name>/          a table declared by the stream that fills it (the same)
     log/commit=<c>/         the write log, one folder for each write
     commits/<c>/            one row naming a write, added once it is complete
     compacted/<id>/cells/   the visible state that a compaction found
@@ -34,6 +35,7 @@ DDL_SCHEMA = (
     "ddl_id bigint, action string, table_name string, families array<string>, "
     "max_versions int, requested_at timestamp"
 )
+_CATALOG_SCHEMA = "table_name string, families array<string>, max_versions int"
 
 
 def _new_name() -> str:
@@ -93,12 +95,27 @@ def ensure_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> None:
         write_catalog(catalog, root)
 
 
+def declare_table(spark: SparkSession, root: str, name: str, families: list[str], max_versions: int = 1) -> None:
+    """Add a table to the store unless it has it, whoever else adds tables meanwhile."""
+    if path_exists(spark, f"{root}/ddl"):
+        create_table(spark, root, name, families, max_versions)
+    else:
+        definition = spark.createDataFrame([(name, families, max_versions)], _CATALOG_SCHEMA)
+        definition.write.mode("ignore").parquet(f"{root}/tables/{name}")
+
+
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The store's tables: the outcome of its DDL log when it has one, else
-    the catalog written for it."""
+    the catalog written for it and the tables declared since."""
     if path_exists(spark, f"{root}/ddl"):
         return catalog_from_ddl(spark.read.parquet(f"{root}/ddl"))
-    return spark.read.parquet(f"{root}/catalog")
+    if not path_exists(spark, f"{root}/tables"):
+        return spark.read.parquet(f"{root}/catalog")
+    declared = spark.read.schema(_CATALOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/tables")
+    if not path_exists(spark, f"{root}/catalog"):
+        return declared
+    written = spark.read.parquet(f"{root}/catalog")
+    return written.unionByName(declared.join(written, "table_name", "left_anti"))
 
 
 def _record(spark: SparkSession, folder: str, name: str) -> None:
