@@ -360,3 +360,23 @@ def test_columns_named_like_those_made_inside(docs):
     mixed = mixing.mix_sources(named, mixing.repeating_weights(5, 2, 1))
     assert mixed.columns == named.columns and mixed.count() == mixing.mix_sources(docs, mixing.repeating_weights(5, 2, 1)).count()
     assert language_model.score_documents(named, F.lit(True)).where("_trained = 'kept'").count() == count
+
+
+def test_samples_do_not_depend_on_what_was_seen_before():
+    rng = random.Random(8)
+    many = [" ".join(f"w{rng.randint(0, 10**6)}" for _ in range(30_000)).encode() for _ in range(4)]
+    made = [b"a a b", b"", many[0], b"a " * 70, " ".join(f"x{i}" for i in range(150_000)).encode(), b"a a b"]
+    warm = fingerprints.Sampler(16)
+    fingerprints.fingerprint_texts(many, warm)
+    together = fingerprints.fingerprint_texts(made, warm)
+    assert together == [fingerprints.fingerprint_texts([t], fingerprints.Sampler(16))[0] for t in made]
+    assert together[0] == together[-1] and together[1] == "0" * 64
+
+
+def test_repeated_words_count_as_often_as_they_occur():
+    sampler = fingerprints.Sampler(4096)
+    for left, right in [("a a a b", "a b b"), ("a " * 9 + "b", "a " * 3 + "c c"), ("a b c d", "a b c d " * 3), ("a", "a a")]:
+        x, y = Counter(left.split()), Counter(right.split())
+        p, q = fingerprints.fingerprint_texts([left.encode(), right.encode()], sampler)
+        same = np.mean([p[i : i + 4] == q[i : i + 4] for i in range(0, len(p), 4)])
+        assert same == pytest.approx((x & y).total() / (x | y).total(), abs=0.035)
