@@ -185,10 +185,10 @@ def test_fingerprints_estimate_generalised_jaccard(docs, rows):
     for a in got[:25]:
         for b in got[:25]:
             x, y = Counter((a.text or "").split()), Counter((b.text or "").split())
-            pairs = [(a.print[i : i + 4], b.print[i : i + 4]) for i in range(0, 256, 4)]
+            pairs = [(a.print[i : i + 4], b.print[i : i + 4]) for i in range(0, len(a.print), 4)]
             true = (x & y).total() / (x | y).total() if x or y else 1
-            errors.append(sum(p == q for p, q in pairs) / 64 - true)
-    assert abs(np.mean(errors)) < 0.01 and max(map(abs, errors)) < 0.3
+            errors.append(sum(p == q for p, q in pairs) / fingerprints.SAMPLES - true)
+    assert abs(np.mean(errors)) < 0.01 and max(map(abs, errors)) < 0.15
 
 
 def test_likeness_is_close_to_the_true_similarity(docs):
