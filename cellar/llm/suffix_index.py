@@ -23,24 +23,27 @@ def collection_index(strings: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     rest = lengths.astype(np.int64)
     at = owner = np.arange(count)  # where each string's latest suffix stands, ascending
     transform = _next_symbols(symbols, starts, rest, owner)
-    common = np.zeros(count, dtype=np.uint8)
-    # Symbol, position and a mark for the latest suffixes in one number: sorting them is far
-    # cheaper than a stable sort of positions by symbol.
-    width, kind = (24, np.uint32) if total < 1 << 23 else (56, np.uint64)
-    places = np.arange(total, dtype=kind) << kind(1)
+    common = np.zeros(count + 1, dtype=np.uint8)  # one more than there are suffixes, to end ranges at
+    # Symbol and position in one number: sorting them is far cheaper than a stable sort of
+    # positions by symbol.
+    width, kind = (24, np.uint32) if total < 1 << 24 else (56, np.uint64)
+    places = np.arange(total, dtype=kind)
+    entries = np.empty(total, dtype=kind)  # used again every round
     symbol_starts = np.arange(1, 256, dtype=kind) << kind(width)
-    position = lambda entries: ((entries & kind((1 << width) - 1)) >> kind(1)).astype(np.int64)
+    position = lambda entries: (entries & kind((1 << width) - 1)).astype(np.int64)
     while True:
         going = transform[at] != END
         at, owner = at[going], owner[going]
         if not len(at):
-            return transform, common
-        order = (transform.astype(kind) << kind(width)) | places[: len(transform)]
-        order[at] |= kind(1)
+            return transform, common[:-1]
+        order = entries[: len(transform)]
+        np.left_shift(transform, kind(width), out=order, dtype=kind)
+        order |= places[: len(transform)]
+        latest = np.sort(order[at])
         order.sort()
         firsts = np.searchsorted(order, symbol_starts)
         order, firsts = order[firsts[0] :], firsts - firsts[0]  # which suffix each suffix extends
-        fresh = np.flatnonzero((order & kind(1)).astype(bool))
+        fresh = np.searchsorted(order, latest)
         touched = np.stack([fresh, fresh + 1], 1).ravel()  # the new suffixes and those right after one
         touched = touched[touched < len(order)]
         leads = np.zeros(len(order) + 1, dtype=bool)
@@ -51,9 +54,9 @@ def collection_index(strings: np.ndarray, starts: np.ndarray, lengths: np.ndarra
         owner = owner[np.argsort(transform[at], kind="stable")]
         rest[owner] -= 1
         at = count + fresh
-        old = np.ones(len(transform) + len(at), dtype=bool)
+        old = np.ones(len(transform) + len(at) + 1, dtype=bool)
         old[at] = False
-        transform = _spread(transform, old)
+        transform = _spread(transform, old[:-1])
         transform[at] = _next_symbols(symbols, starts, rest, owner)
         common = _spread(common, old)
         common[count + touched] = 0
@@ -73,11 +76,11 @@ def _next_symbols(symbols: np.ndarray, starts: np.ndarray, rest: np.ndarray, own
 
 
 def _least_between(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The minimum of each non-empty ``values[start:end]``."""
+    """The minimum of each non-empty ``values[start:end]``; none reaches the last value."""
     if not len(starts):
         return np.zeros(0, dtype=values.dtype)
     edges = np.stack([starts, ends], 1).ravel()
-    return np.minimum.reduceat(np.append(values, values.dtype.type(255)), edges)[::2]
+    return np.minimum.reduceat(values, edges)[::2]
 
 
 def suffix_places(transform: np.ndarray, lengths: np.ndarray) -> np.ndarray:
