@@ -40,6 +40,8 @@ def landed_cells(good: DataFrame) -> DataFrame:
     Files of the same millisecond are told apart by path, which no number can
     state, so all origins have number 0 and a text that sorts by path, then
     line: the path, a NUL (which no path holds), the line number and the value.
+    The origin decides which file a key follows; the plain value, kept for
+    general reads of the store, can be that of another file of the same millisecond.
     """
     origin = F.concat("path", F.lit("\0"), F.lpad(F.col("piece").cast("string"), _PIECE_DIGITS, "0"), "pair_value")
     cell = lambda name, number, text: F.struct(F.lit(name).alias("qualifier"), number.cast("long").alias("mutation_id"), text.alias("value"))
