@@ -59,6 +59,8 @@ def json_shape(text: Column | str) -> Column:
 
 # A field's name (in backticks where it isn't a plain word), its type and the start of what it holds; or an end.
 _SHAPE_PARTS = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(?:\([\d,]+\))?(<)?|(>)")
+#: What stands for a missing camera.
+NO_CAMERA = "null"
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
 
 
@@ -103,7 +105,7 @@ def number_as_written(value: Column, text: Column, field: str) -> Column:
 
 def camera_text(camera: Column) -> Column:
     """The camera as stored in row keys: its text, or ``'null'`` when missing."""
-    return F.coalesce(camera, F.lit("null"))
+    return F.coalesce(camera, F.lit(NO_CAMERA))
 
 
 def event_row_key(camera: Column, event_time: Column) -> Column:

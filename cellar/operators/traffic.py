@@ -1,9 +1,10 @@
-"""What camera events say about traffic: trips of vehicles, silent cameras, peak hours.
+"""What camera events say about traffic: trips of vehicles, silent cameras, peak hours, travel times.
 
-All three first reduce events to one small row per key and stretch of time --
+The first three first reduce events to one small row per key and stretch of time --
 partially in every task, before any shuffle -- and only then look along the
 timeline.  A plate or camera that holds a large part of all events therefore
-puts no more rows into one task than its timeline has stretches.
+puts no more rows into one task than its timeline has stretches.  Travel times
+need every sighting; they look along the timeline one day at a time.
 
 Input events are good records once per log position (see
 :mod:`cellar.operators.camera`) with ``event_ms``, the event time in epoch ms.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.timefmt import MS_PER_DAY, MS_PER_MINUTE, utc_date_text
+from cellar.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, utc_date_text
 
 TRIP_GAP_MS = 30 * MS_PER_MINUTE
 OUTAGE_MS = MS_PER_DAY
@@ -57,6 +58,44 @@ def vehicle_trips(events: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     )
 
 
+def camera_moves(events: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
+    """Each step of a vehicle from one camera to the next: ``from_camera, to_camera, arrived_ms, took_ms``.
+
+    Two successive sightings of a ``plate`` are a move if their cameras differ
+    and they lie no more than ``gap_ms`` (at most a day) apart; at equal times
+    the order is that of the camera text.  Each day of a plate is ordered by
+    itself, after the sightings of the day before that can still begin a move,
+    so a plate that is read all the time is spread over as many tasks as days.
+    """
+    day = F.floor(F.col("event_ms") / MS_PER_DAY)
+    also_next = F.col("event_ms") >= (day + 1) * MS_PER_DAY - gap_ms
+    sighted = events.where(F.col("plate").isNotNull()).select(
+        "plate", "camera", "event_ms", F.explode(F.when(also_next, F.array(day, day + 1)).otherwise(F.array(day))).alias("day")
+    )
+    along = Window.partitionBy("plate", "day").orderBy("event_ms", "camera")
+    steps = sighted.select(
+        F.lag("camera").over(along).alias("from_camera"),
+        F.col("camera").alias("to_camera"),
+        F.col("event_ms").alias("arrived_ms"),
+        (F.col("event_ms") - F.lag("event_ms").over(along)).alias("took_ms"),
+        (day == F.col("day")).alias("own"),
+    )
+    return steps.where(F.col("own") & (F.col("from_camera") != F.col("to_camera")) & (F.col("took_ms") <= gap_ms)).drop("own")
+
+
+def travel_times(moves: DataFrame) -> DataFrame:
+    """How long :func:`camera_moves` took, per pair of cameras and UTC hour of arrival.
+
+    Event times are whole seconds, so a pair has few distinct durations and the
+    exact median is found from their counts, which tasks add up before the shuffle.
+    """
+    return moves.groupBy("from_camera", "to_camera", F.floor(F.col("arrived_ms") / MS_PER_HOUR).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("vehicles"), F.min("took_ms").alias("fastest_ms"), F.percentile("took_ms", F.lit(0.5)).alias("median_ms")
+    ).select(
+        "from_camera", "to_camera", F.timestamp_millis(F.col("_hour") * MS_PER_HOUR).alias("hour"), "vehicles", "fastest_ms", "median_ms"
+    )
+
+
 def camera_outages(events: DataFrame, end_ms: int | None, longer_than_ms: int = OUTAGE_MS) -> DataFrame:
     """Stretches of more than ``longer_than_ms`` without an event per ``camera``, of ``events(camera, event_ms)``.
 

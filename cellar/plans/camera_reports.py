@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.events import json_shape, shape_fields
+from cellar.functions.events import NO_CAMERA, json_shape, shape_fields
 from cellar.functions.hashing import md5_upper
 from cellar.functions.sizes import format_size
 from cellar.functions.timefmt import format_duration, second_floor_millis, utc_date_text, utc_datetime_text
@@ -283,6 +283,20 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.vehicle_trips(good_events(records(spark, tables_dir), ["plate", "camera", "event_ms"]))
 
 
+def travel_times(log: DataFrame) -> DataFrame:
+    """How long vehicles took from each camera to the next, by hour, so that slow roads show.
+
+    ``log`` has the columns of ``camera_records``.  Events without a camera name no place and are left out.
+    """
+    events = good_events(log, ["plate", "camera", "event_ms"])
+    return traffic.travel_times(traffic.camera_moves(events.where(F.col("camera") != NO_CAMERA)))
+
+
+def camera_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`travel_times` of the stored camera log."""
+    return travel_times(records(spark, tables_dir))
+
+
 def camera_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of more than a day in which a camera sent nothing, up to the end of the log."""
     log = records(spark, tables_dir)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -61,6 +63,44 @@ def test_trips_split_only_beyond_the_gap(spark):
     assert rows(traffic.vehicle_trips(frame)) == trips(events)
 
 
+def moves(events):
+    seen = defaultdict(list)
+    for e in events:
+        if e["plate"] is not None:
+            seen[e["plate"]].append((e["event_ms"], e["camera"].encode()))
+    for sightings in seen.values():
+        sightings.sort()
+        for (left, a), (arrived, b) in zip(sightings, sightings[1:], strict=False):
+            if a != b and arrived - left <= 30 * MINUTE:
+                yield a.decode(), b.decode(), arrived, arrived - left
+
+
+def test_travel_times(spark, case):
+    """Plates are cut short, as no vehicle of the tables passes two cameras."""
+    d, recs = case
+    short = [r | {"value": r["value"] and re.sub('("plate": *"[^"])[^"]*', r"\1", r["value"])} for r in recs]
+    took = defaultdict(list)
+    for a, b, arrived, ms in moves([e for e in brute.good_events(short) if e["camera"] != "null"]):
+        took[a, b, arrived // HOUR * HOUR].append(ms)
+    want = [(*key, len(ms), min(ms), float(statistics.median(ms))) for key, ms in took.items()]
+    schema = read_table(spark, d, "camera_records").schema
+    log = spark.createDataFrame([tuple(r[c] for c in schema.names) for r in short], schema)
+    assert len(want) > 1000 and any(row[3] > 1 for row in want)
+    assert rows(cr.travel_times(log)) == sorted(want, key=repr)
+    assert cr.camera_travel_times(spark, d).columns == ["from_camera", "to_camera", "hour", "vehicles", "fastest_ms", "median_ms"]
+
+
+def test_moves_across_midnight_and_at_equal_times(spark):
+    seen = [("A", -20), ("D", -10), ("B", 20), ("C", 20), ("A", 20), ("C", 50), ("B", 81), ("A", 1440), ("é", 1441), ("Z", 1441)]
+    events = [{"plate": p, "camera": c, "event_ms": 9 * DAY + m * MINUTE} for p in ("P", "Q") for c, m in seen]
+    events.append({"plate": None, "camera": "D", "event_ms": 9 * DAY})
+    frame = spark.createDataFrame([(e["plate"], e["camera"], e["event_ms"]) for e in events], "plate string, camera string, event_ms long")
+    got = rows(traffic.camera_moves(frame))
+    assert got == sorted(moves(events), key=repr) and len(got) == 12
+    times = {r[:2]: r[3:] for r in rows(traffic.travel_times(traffic.camera_moves(frame)))}
+    assert times["D", "A"] == (2, 30 * MINUTE, 30.0 * MINUTE) and times["B", "C"] == (2, 0, 0.0)
+
+
 def test_camera_outages(spark, case):
     d, recs = case
     times, want = defaultdict(set), []
