@@ -2,7 +2,9 @@
 
 Texts are UTF-8 bytes.  A word is a maximal run of bytes outside the ASCII
 white space ``\\x20`` and ``\\x09-\\x0D``.  Everything here works on a slice of
-a batch (see :func:`slices`), so memory follows the slice, not the table.
+a batch (see :func:`slices`), so memory follows the slice, not the table.  A
+text is never cut: a longer one is a slice of its own, and the arrays made from
+it take many times its size, which a task must be able to hold.
 """
 
 from __future__ import annotations
