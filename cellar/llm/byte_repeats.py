@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a 50-byte string that also starts somewhere in a
 document with a smaller id.  Equal strings are found in a suffix index of many
-texts, built column by column (see :mod:`cellar.llm.suffix_index`).
+texts (see :mod:`cellar.llm.suffix_index`).
 
 The corpus is cut into collections that fit a task.  Every 50-byte window goes
 to the collection of its minimizer, the smallest hash among its 16-byte
@@ -40,7 +40,7 @@ REPEAT_BYTES = 50
 SEED_BYTES = 16
 REPEATED, HELD_EARLIER = 0, 1
 _MOST_WINDOWS = 64  # in one string, so that an answer is one bit each
-_COLLECTION_STRINGS = 1 << 14  # indexed together; more if they share a minimizer
+_COLLECTION_STRINGS = 1 << 10  # indexed together, so that its arrays stay in the processor's cache; more if they share a minimizer
 
 
 class Strings(NamedTuple):
@@ -82,7 +82,7 @@ def minimizer_strings(texts: list[bytes], length: int = REPEAT_BYTES) -> Strings
     inside = starts < last[text]
     ends = np.minimum(np.append(starts[1:], len(data)), last[text])
     starts, ends, text = starts[inside], ends[inside], text[inside]
-    # Only periodic text has longer stretches than one minimizer reaches; an index takes as many rounds as its longest string.
+    # Only periodic text has longer stretches than one minimizer reaches.
     most = min(length - SEED_BYTES + 1, _MOST_WINDOWS)
     parts = -(-(ends - starts) // most)
     step = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * most

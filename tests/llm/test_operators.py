@@ -126,6 +126,17 @@ def test_collection_index_sorts_all_suffixes():
         assert common.tolist() == [0, *shared]
 
 
+def test_collection_index_sorts_only_equal_suffixes_again(monkeypatch):
+    keys, in_order = [], suffix_index._in_order
+    monkeypatch.setattr(suffix_index, "_in_order", lambda k, bits: keys.append(len(k)) or in_order(k, bits))
+    strings = np.random.default_rng(6).integers(97, 123, 80 * 500).astype(np.uint8)
+    strings[-80:] = strings[:80]
+    sizes = np.full(500, 80)
+    _, common = suffix_index.collection_index(strings, np.cumsum(sizes) - sizes, sizes)
+    assert common.max() == 80
+    assert sum(keys) < 1.2 * len(common)
+
+
 def test_near_duplicate_groups(docs, nothing, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
