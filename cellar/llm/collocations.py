@@ -46,6 +46,9 @@ BEST = 2000
 NO_LANGUAGE = "und"
 BLOCK_BYTES = 8 << 20
 BLOCKS_PER_TASK = 4096
+_BLOCKS_PER_RANGE = 2
+# Rows hold megabytes, so each is a page, and a few are a row group: readers hold one of those at a time.
+_LARGE_ROWS = {"parquet.page.row.count.limit": "1", "parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size": str(2 * BLOCK_BYTES)}
 
 # Pieces end at these characters; words are what is left between spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -152,9 +155,14 @@ class _Phrases:
         return langs, [b" ".join([self._words[code] for code in codes]).decode() for codes in zip(*columns, strict=True)]
 
 
+def phrase_ranges(relation: DataFrame) -> int:
+    """Into how many ranges phrases are dealt: with every block come more, so that what a range holds stays the same."""
+    return max(key_ranges(relation), -(-relation.count() // _BLOCKS_PER_RANGE))
+
+
 def frequent_phrases(relation: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, phrase, words, occurrences`` of all phrases of up to ``max_words`` words found ``min_count`` times."""
-    buckets = key_ranges(relation)
+    buckets = phrase_ranges(relation)
 
     def grown(block: pa.Table, answers: dict[int, list[bytes]], length: int) -> _Phrases:
         phrases = _Phrases(block)
@@ -248,7 +256,7 @@ def best_collocations(
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, f"collocations-{uuid.uuid4().hex[:8]}")
-    write_table(occurrence_relation(docs), f"{folder}/occurrences")
+    occurrence_relation(docs).write.options(**_LARGE_ROWS).parquet(f"{folder}/occurrences")
     relation = spark.read.parquet(f"{folder}/occurrences")
     write_table(frequent_phrases(relation, max_words, min_count), f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.dataset as ds
 import pytest
 
 from cellar.llm import collocations
@@ -81,3 +82,16 @@ def test_products_beyond_64_bits(spark):
 
 def test_no_documents(spark):
     assert best_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_readers_hold_few_blocks_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 1000)
+    monkeypatch.setitem(collocations._LARGE_ROWS, "parquet.block.size", "2000")
+    monkeypatch.setattr(collocations, "new_run_dir", lambda *_: scratch)
+    docs = spark.createDataFrame([(" ".join(f"w{i * j}" for j in range(300)), "en") for i in range(1, 41)], "text string, lang string").coalesce(1)
+    best_collocations(docs)
+    files = list(ds.dataset(f"{scratch}/occurrences", format="parquet").get_fragments())
+    sizes = [group.num_rows for file in files for group in file.row_groups]
+    assert sum(sizes) == 40 and max(sizes) <= 2
+    relation = spark.read.parquet(f"{scratch}/occurrences")
+    assert collocations.phrase_ranges(relation) == 20
