@@ -31,10 +31,14 @@ def vehicle_trips(events: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     trips are put together from stretches.  At equal times the order is that
     of the camera text.
     """
+    stretch = F.floor(F.col("event_ms") / gap_ms)
+    # Used twice below.  With nulls left out here, and the count asked for in both uses (it is never 0),
+    # Spark sees the same rows in the two and reads the events once.
     sighted = (
-        events.where(F.col("plate").isNotNull())
-        .groupBy("plate", F.floor(F.col("event_ms") / gap_ms).alias("stretch"), "camera")
+        events.where(F.col("plate").isNotNull() & stretch.isNotNull())
+        .groupBy("plate", stretch.alias("stretch"), "camera")
         .agg(F.min("event_ms").alias("first"), F.max("event_ms").alias("last"), F.count(F.lit(1)).alias("sightings"))
+        .where("sightings > 0")
     )
     along = Window.partitionBy("plate").orderBy("stretch")
     stretches = sighted.groupBy("plate", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -55,6 +55,13 @@ def test_vehicle_trips(spark, case):
     assert rows(cr.vehicle_trips(spark, d)) == trips(brute.good_events(recs))
 
 
+def test_trips_read_the_log_once(spark, tables):
+    found = cr.vehicle_trips(spark, tables("sf0.01"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_trips_split_only_beyond_the_gap(spark):
     at = [0, 29, 59, 89, 90, 121, 152, 1000]
     events = [{"plate": "P", "camera": f"C{m % 3}", "event_ms": m * MINUTE} for m in at]
