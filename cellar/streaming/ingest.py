@@ -54,16 +54,13 @@ def start_camera_ingest(
     quarantine = f"{store_root}/quarantine/{CAMERA_TABLE}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch).persist()
-        try:
-            name = batch_name(batch, batch_id)
-            store.write_commit(spark, ingest_cells(parsed.where(F.col("reason").isNull())), store_root, name)
-            rejected = parsed.where(F.col("reason").isNotNull()).select(*POSITION, "key", "value", "reason")
-            rejected.write.mode("overwrite").parquet(f"{quarantine}/commit={name}")
-            if preview_rows:
-                preview(parsed.select("row_key", "reason", *POSITION), batch_id, preview_rows)
-        finally:
-            parsed.unpersist()
+        # Parsed anew for each output: kept in memory, a batch takes several times the space of its files.
+        parsed, name = parse_records(batch), batch_name(batch, batch_id)
+        store.write_commit(spark, ingest_cells(parsed.where(F.col("reason").isNull())), store_root, name)
+        rejected = parsed.where(F.col("reason").isNotNull()).select(*POSITION, "key", "value", "reason")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/commit={name}")
+        if preview_rows:
+            preview(parsed.select("row_key", "reason", *POSITION), batch_id, preview_rows)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()

@@ -72,6 +72,18 @@ def test_ingest_replay_changes_nothing(spark, tables, scratch):
     assert sorted(tuple(r) for r in ingest.read_camera_table(spark, root).collect()) == first
 
 
+def test_ingest_keeps_no_batch_in_memory(spark, tables, scratch, monkeypatch):
+    plans, write_commit = [], store.write_commit
+
+    def noted(session, mutations, *where):
+        plans.append(mutations._jdf.queryExecution().executedPlan().toString())
+        write_commit(session, mutations, *where)
+
+    monkeypatch.setattr(store, "write_commit", noted)
+    ingest.camera_event_ingest(spark, tables("sf0.001"), run_dir=scratch + "/i")
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_running_counts_across_restart(spark, tables, scratch, capsys):
     rows, folders = _split_records(spark, tables, scratch)
     inbox = scratch + "/inbox"
