@@ -10,6 +10,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+
 import brute
 from cellar.plans import camera_reports as cr
 from cellar.sources import store
@@ -72,7 +74,8 @@ def test_ingest_replay_changes_nothing(spark, tables, scratch):
     assert sorted(tuple(r) for r in ingest.read_camera_table(spark, root).collect()) == first
 
 
-def test_ingest_keeps_no_batch_in_memory(spark, tables, scratch, monkeypatch):
+@pytest.mark.parametrize("job", [ingest.camera_event_ingest, ingest.ingested_camera_range_scan], ids=lambda job: job.__name__)
+def test_ingest_keeps_no_batch_in_memory(spark, tables, scratch, monkeypatch, job):
     plans, write_commit = [], store.write_commit
 
     def noted(session, mutations, *where):
@@ -80,7 +83,7 @@ def test_ingest_keeps_no_batch_in_memory(spark, tables, scratch, monkeypatch):
         write_commit(session, mutations, *where)
 
     monkeypatch.setattr(store, "write_commit", noted)
-    ingest.camera_event_ingest(spark, tables("sf0.001"), run_dir=scratch + "/i")
+    job(spark, tables("sf0.001"), run_dir=scratch + "/i")
     assert plans and not any("InMemoryTableScan" in plan for plan in plans)
 
 
